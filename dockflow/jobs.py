@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.plans import build, quality, serving
 from dockflow.plans.build import StationTables
 from dockflow.session import new_workspace, use_utc
+from dockflow.sources import sinks
 from dockflow.sources import tables as src
 
 
@@ -274,3 +275,229 @@ def station_state_at(
 
 def system_fullness(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     return serving.system_fullness(_tables(spark, source_dir).hourly, at)
+
+
+# ------------------------------------------------------- landing and feeds
+
+LANDING = "landing"
+STATUS_FEED = "station_status"
+
+
+def _documents(spark: SparkSession, source_dir: str, feed: str | None = None) -> DataFrame:
+    from dockflow.sources.landing import feed_documents
+
+    records = src.feed_records(spark, source_dir)
+    if feed is not None:
+        records = records.where(F.col("feed") == F.lit(feed))
+    return feed_documents(records)
+
+
+def land_feed_documents(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write every landed feed document as one JSON file under ``root``.
+
+    ``root`` defaults to a fresh landing folder in the shared folder. Returns
+    feed, captured_at, path (relative to the root) and record_count.
+    """
+    from dockflow.sources.landing import land_documents
+
+    use_utc(spark)
+    root = root or f"{new_workspace(spark, 'landing')}/{LANDING}"
+    return land_documents(_documents(spark, source_dir), root)
+
+
+def landing_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed document, its record list key and length."""
+    from dockflow.sources.landing import landing_record_counts as counts
+
+    use_utc(spark)
+    return counts(_documents(spark, source_dir))
+
+
+def _land_status(spark: SparkSession, source_dir: str, workspace: str) -> str:
+    from dockflow.sources.landing import land_documents
+
+    land_documents(_documents(spark, source_dir, STATUS_FEED), f"{workspace}/{LANDING}")
+    return f"{workspace}/{LANDING}/{STATUS_FEED}"
+
+
+def ingest_status_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the status documents, then stream them into a new raw status table."""
+    from dockflow.streaming.ingest import StreamTable, ingest_status
+
+    use_utc(spark)
+    ws = new_workspace(spark, "ingest")
+    landing = _land_status(spark, source_dir, ws)
+    return ingest_status(spark, landing, StreamTable.under(f"{ws}/station_status_raw"))
+
+
+def reingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload every landed status file into a new table and checkpoint pair.
+
+    The previous unit (here: a first load, then a second run that found
+    nothing new) is left as it is; the reload starts a fresh unit, so every
+    file is read exactly once into it.
+    """
+    from dockflow.streaming.ingest import StreamTable, ingest_status
+
+    use_utc(spark)
+    ws = new_workspace(spark, "reingest")
+    landing = _land_status(spark, source_dir, ws)
+    old = StreamTable.under(f"{ws}/station_status_raw/previous")
+    ingest_status(spark, landing, old)
+    ingest_status(spark, landing, old)
+    return ingest_status(spark, landing, StreamTable.fresh(f"{ws}/station_status_raw"))
+
+
+def landing_day_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed status files -> raw table (stream) -> event log (stream)."""
+    from dockflow.streaming.ingest import StreamTable, ingest_status, stream_events
+
+    use_utc(spark)
+    ws = new_workspace(spark, "landing-events")
+    landing = _land_status(spark, source_dir, ws)
+    raw = StreamTable.under(f"{ws}/station_status_raw")
+    ingest_status(spark, landing, raw)
+    return stream_events(spark, raw.table, StreamTable.under(f"{ws}/silver_station_events"))
+
+
+def stream_station_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw status table into the event log (drain, stop, return the log)."""
+    from dockflow.streaming.ingest import StreamTable, stream_events
+
+    use_utc(spark)
+    ws = new_workspace(spark, "events")
+    return stream_events(spark, src.table_path(source_dir, src.STATUS_RAW), StreamTable.under(f"{ws}/silver_station_events"))
+
+
+def drift_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per status document: unknown record fields and known fields with a wrong JSON type."""
+    from dockflow.sources.drift import drift_fields
+
+    use_utc(spark)
+    records = src.feed_records(spark, source_dir).where(F.col("feed") == F.lit(STATUS_FEED))
+    return drift_fields(records)
+
+
+def _load_catalog(spark: SparkSession, source_dir: str, feed: str, fields, root: str, name: str) -> DataFrame:
+    from dockflow.sources.feed import load_newest_catalog
+
+    path = f"{root}/{name}"
+    load_newest_catalog(src.feed_records(spark, source_dir), feed, fields, path)
+    return sinks.read_table(spark, path)
+
+
+def load_station_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the raw station catalog with the newest landed station_information document."""
+    from dockflow.sources.feed import STATION_INFORMATION_FIELDS
+
+    use_utc(spark)
+    return _load_catalog(
+        spark, source_dir, "station_information", STATION_INFORMATION_FIELDS,
+        new_workspace(spark, "catalog"), "station_information_raw",
+    )
+
+
+def load_region_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the raw region table with the newest landed system_regions document."""
+    from dockflow.sources.feed import REGION_FIELDS
+
+    use_utc(spark)
+    return _load_catalog(
+        spark, source_dir, "system_regions", REGION_FIELDS,
+        new_workspace(spark, "regions"), "system_regions_raw",
+    )
+
+
+def daily_catalog_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the newest catalogs, apply them to the station history, rebuild both dimensions."""
+    from dockflow.plans.daily import run_daily_catalog
+
+    use_utc(spark)
+    from dockflow.plans.history import build_history_table
+
+    ws = new_workspace(spark, "daily")
+    history = f"{ws}/snap_station_information"
+    build_history_table(spark, src.catalog_captures(spark, source_dir), history)
+    return run_daily_catalog(spark, src.feed_records(spark, source_dir), ws, history)["dim_station"]
+
+
+# ------------------------------------------------------ incremental refresh
+
+RUN1_LOAD_CUTOFF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+RUN1_FACT_CUTOFF = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
+
+
+def _two_run_silver(spark: SparkSession, source_dir: str, first_load_before: dt.datetime, path: str) -> DataFrame:
+    from dockflow.plans.refresh import incremental_refresh, read_keyed
+    from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
+
+    raw = src.status_raw(spark, source_dir)
+    first = raw.where(F.col("_ingested_at") < F.lit(first_load_before).cast("timestamp"))
+    incremental_refresh(spark, first, path, silver_station_status)
+    incremental_refresh(spark, raw, path, silver_station_status)
+    return read_keyed(spark, path, SILVER_COLUMNS)
+
+
+def refresh_silver_station_status(
+    spark: SparkSession, source_dir: str, first_load_before: dt.datetime = RUN1_LOAD_CUTOFF
+) -> DataFrame:
+    """Two incremental runs: one over loads before ``first_load_before``, one over all."""
+    use_utc(spark)
+    path = f"{new_workspace(spark, 'refresh-silver')}/silver_station_status"
+    return _two_run_silver(spark, source_dir, first_load_before, path)
+
+
+def lookback_missed_rows(
+    spark: SparkSession, source_dir: str, first_load_before: dt.datetime = RUN1_LOAD_CUTOFF
+) -> DataFrame:
+    """Keys where the two-run incremental target and a full build disagree."""
+    from dockflow.plans.refresh import keyed_differences
+
+    use_utc(spark)
+    path = f"{new_workspace(spark, 'lookback')}/silver_station_status"
+    refreshed = _two_run_silver(spark, source_dir, first_load_before, path)
+    full = _tables(spark, source_dir).silver
+    return keyed_differences(refreshed, full)
+
+
+def hourly_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean status as left by the hourly incremental schedule over every load; written."""
+    from dockflow.plans.refresh import replay_incremental_schedule
+
+    use_utc(spark)
+    root = new_workspace(spark, "hourly-replay")
+    replayed = replay_incremental_schedule(src.status_raw(spark, source_dir))
+    return build.write_built_table(spark, replayed, root, "silver_station_status")
+
+
+def full_refresh_silver_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild clean status from every raw row into a new table unit."""
+    from dockflow.plans.refresh import full_refresh, read_keyed
+    from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
+
+    use_utc(spark)
+    root = f"{new_workspace(spark, 'full-silver')}/silver_station_status"
+    _two_run_silver(spark, source_dir, RUN1_LOAD_CUTOFF, f"{root}/previous")
+    path = full_refresh(spark, src.status_raw(spark, source_dir), root, silver_station_status)
+    return read_keyed(spark, path, SILVER_COLUMNS)
+
+
+def refresh_fct_station_availability(
+    spark: SparkSession, source_dir: str, first_capture_before: dt.datetime = RUN1_FACT_CUTOFF
+) -> DataFrame:
+    """Two fact runs: first with captures (and catalogs) before the cutoff, then all."""
+    from dockflow.plans.facts import two_run_facts
+
+    use_utc(spark)
+    return two_run_facts(spark, _tables(spark, source_dir), new_workspace(spark, "refresh-facts"), first_capture_before)
+
+
+def full_refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the facts from all clean status and the whole dimension, in a new unit."""
+    from dockflow.plans.facts import rebuild_facts, two_run_facts
+
+    use_utc(spark)
+    t = _tables(spark, source_dir)
+    ws = new_workspace(spark, "full-facts")
+    two_run_facts(spark, t, f"{ws}/previous", RUN1_FACT_CUTOFF)
+    return rebuild_facts(spark, t, f"{ws}/fct_station_availability")

@@ -20,11 +20,16 @@ from dockflow.operators.joins import null_safe_condition
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table (a marker of a finished write)."""
+    """True when ``path`` holds a finished batch write or a streaming sink log."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(
+        fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}"))
+        for marker in ("_SUCCESS", "_spark_metadata")
+    )
 
 
 def read_table(
