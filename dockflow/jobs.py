@@ -501,3 +501,41 @@ def full_refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = new_workspace(spark, "full-facts")
     two_run_facts(spark, t, f"{ws}/previous", RUN1_FACT_CUTOFF)
     return rebuild_facts(spark, t, f"{ws}/fct_station_availability")
+
+
+# ------------------------------------------------------------ scheduled runs
+
+
+def gated_mart_publish(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the marts only if upstream checks and freshness have no error; log the decision."""
+    from dockflow.plans.runs import run_gated_marts
+
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return run_gated_marts(spark, _tables(spark, source_dir), new_workspace(spark, "gated"), now)
+
+
+def ci_pull_request_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every table but the event log into ci_ namespaces; return the 40-check report."""
+    from dockflow.plans.runs import ci_build
+
+    return ci_build(spark, _tables(spark, source_dir), new_workspace(spark, "ci"))
+
+
+def publish_layer_tables(
+    spark: SparkSession, source_dir: str, env: str = "prod", default_namespace: str = "default"
+) -> DataFrame:
+    """Build and publish every table in its layer namespace with comments."""
+    from dockflow.plans.publish import publish_tables
+
+    ws = new_workspace(spark, "publish")
+    built = build.materialize(_tables(spark, source_dir), f"{ws}/build")
+    return publish_tables(built, env, f"{ws}/published", default_namespace)
+
+
+def hourly_status_run(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Ingest new status files, check freshness, refresh status and facts, gate the marts."""
+    from dockflow.plans.hourly import run_hourly
+
+    use_utc(spark)
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return run_hourly(spark, source_dir, new_workspace(spark, "hourly"), now)

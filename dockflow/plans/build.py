@@ -128,21 +128,36 @@ def read_built_table(spark: SparkSession, root: str, name: str, columns: list[st
 
 
 def materialize(tables: StationTables, root: str, names=BUILT_TABLES) -> dict[str, DataFrame]:
-    """Write the chain table by table, each downstream table reading the written upstream."""
+    """Write the requested tables and what they depend on, each read back once written.
+
+    Downstream tables read their written upstream tables, so the chain is
+    computed once and every check or mart scans files.
+    """
     spark = tables.spark
+    want = set(names)
+    need_facts = bool(want & {"fct_station_availability", "agg_system_hourly", "mart_station_health"})
+    need_dim = need_facts or bool(want & {"dim_station", "snap_station_information"})
     out: dict[str, DataFrame] = {}
-    if "silver_station_status" in names or "fct_station_availability" in names:
-        out["silver_station_status"] = write_built_table(spark, tables.silver, root, "silver_station_status")
-        tables.__dict__["silver"] = out["silver_station_status"]
-    if "silver_station_events" in names:
-        out["silver_station_events"] = write_built_table(spark, tables.events, root, "silver_station_events")
-    out["snap_station_information"] = write_built_table(spark, tables.history, root, "snap_station_information")
-    tables.__dict__["history"] = out["snap_station_information"]
-    out["dim_region"] = write_built_table(spark, tables.dim_region, root, "dim_region")
-    out["dim_station"] = write_built_table(spark, tables.dim_station, root, "dim_station")
-    tables.__dict__["dim_station"] = out["dim_station"]
-    out["fct_station_availability"] = write_built_table(spark, tables.facts, root, "fct_station_availability")
-    tables.__dict__["facts"] = out["fct_station_availability"]
-    out["agg_system_hourly"] = write_built_table(spark, tables.hourly, root, "agg_system_hourly")
-    out["mart_station_health"] = write_built_table(spark, tables.health, root, "mart_station_health")
-    return {k: v for k, v in out.items() if k in names}
+
+    def write(name: str, attr: str | None = None) -> None:
+        df = getattr(tables, attr) if attr else None
+        out[name] = write_built_table(spark, df, root, name)
+        if attr:
+            tables.__dict__[attr] = out[name]
+
+    if "silver_station_status" in want or need_facts:
+        write("silver_station_status", "silver")
+    if "silver_station_events" in want:
+        write("silver_station_events", "events")
+    if need_dim:
+        write("snap_station_information", "history")
+        write("dim_station", "dim_station")
+    if "dim_region" in want:
+        write("dim_region", "dim_region")
+    if need_facts:
+        write("fct_station_availability", "facts")
+    if "agg_system_hourly" in want:
+        write("agg_system_hourly", "hourly")
+    if "mart_station_health" in want:
+        write("mart_station_health", "health")
+    return {k: v for k, v in out.items() if k in want}

@@ -303,18 +303,21 @@ REPORT_COLUMNS = ("check_name", "table_name", "column_name", "severity", "failur
 def quality_report(tables: dict[str, DataFrame], include_events: bool = True) -> DataFrame:
     """One row per check of the suite: failures and pass, warn or error.
 
-    Row-level checks share one pass per table; uniqueness and the four table
-    assertions are one aggregate each. With ``include_events=False`` the event
-    log's four checks are left out (40 checks).
+    Row-level checks share one pass per table; uniqueness and the table
+    assertions are one aggregate each. Checks run only for the tables given
+    (an upstream gate passes a subset). With ``include_events=False`` the
+    event log's four checks are left out (40 checks over all tables).
     """
+    present = {k: v for k, v in tables.items() if not (k == "silver_station_events" and not include_events)}
     parts = []
     for t in NOT_NULL:
-        if t == "silver_station_events" and not include_events:
-            continue
-        parts.append(summarize_row_checks(tables[t], row_checks(t)))
+        if t in present:
+            parts.append(summarize_row_checks(present[t], row_checks(t)))
     for t, k in UNIQUE.items():
+        if t not in present:
+            continue
         parts.append(
-            repeated_keys(tables[t], t, k).select(
+            repeated_keys(present[t], t, k).select(
                 F.lit(f"unique_{t}_{'_'.join(k)}").alias("check_name"),
                 "table_name",
                 F.col("key_columns").alias("column_name"),
@@ -322,17 +325,22 @@ def quality_report(tables: dict[str, DataFrame], include_events: bool = True) ->
                 F.col("repeated_keys").alias("failures"),
             )
         )
-    facts, dim = tables["fct_station_availability"], tables["dim_station"]
-    assertions = [
-        ("relationship_fct_station_availability_station_key", "fct_station_availability", "station_key", ERROR, fact_key_orphans(facts, dim)),
-        ("assert_no_schema_drift", "silver_station_status", "_rescued_data", ERROR, schema_drift_rows(tables["silver_station_status"])),
-        ("assert_one_current_station_version", "dim_station", "is_current", ERROR, one_current_version(dim)),
-        ("assert_no_unknown_station_facts", "fct_station_availability", "station_key", WARN, orphan_facts(facts)),
-        ("assert_catalog_capacity_is_plausible", "fct_station_availability", "capacity", WARN, implausible_capacity(facts)),
-    ]
-    for name, table, column, sev, df in assertions:
+    facts = present.get("fct_station_availability")
+    dim = present.get("dim_station")
+    silver = present.get("silver_station_status")
+    assertions = []
+    if facts is not None and dim is not None:
+        assertions.append(("relationship_fct_station_availability_station_key", "fct_station_availability", "station_key", ERROR, lambda: fact_key_orphans(facts, dim)))
+    if silver is not None:
+        assertions.append(("assert_no_schema_drift", "silver_station_status", "_rescued_data", ERROR, lambda: schema_drift_rows(silver)))
+    if dim is not None:
+        assertions.append(("assert_one_current_station_version", "dim_station", "is_current", ERROR, lambda: one_current_version(dim)))
+    if facts is not None:
+        assertions.append(("assert_no_unknown_station_facts", "fct_station_availability", "station_key", WARN, lambda: orphan_facts(facts)))
+        assertions.append(("assert_catalog_capacity_is_plausible", "fct_station_availability", "capacity", WARN, lambda: implausible_capacity(facts)))
+    for name, table, column, sev, make in assertions:
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("failures")).select(
+            make().agg(F.count(F.lit(1)).alias("failures")).select(
                 F.lit(name).alias("check_name"),
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
