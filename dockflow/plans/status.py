@@ -19,6 +19,18 @@ from dockflow.sources.tables import STATUS_COUNTERS
 
 STATUS_KEY = ("station_id", "captured_at")
 
+# Copies loaded at the same instant are told apart by file, rescued data,
+# then readings, so reruns always keep the same whole row.
+TIE_BREAKS = (
+    "_source_file",
+    "_rescued_data",
+    *STATUS_COUNTERS,
+    "is_installed",
+    "is_renting",
+    "is_returning",
+    "last_reported",
+)
+
 SILVER_COLUMNS = (
     "station_id",
     "captured_at",
@@ -89,7 +101,7 @@ def silver_station_status(raw: DataFrame) -> DataFrame:
     A NULL station id is one key value. Columns added to the raw table later
     (schema evolution) are carried through after the standard columns.
     """
-    return type_status(dedup_latest(raw, list(STATUS_KEY), "_ingested_at"))
+    return type_status(dedup_latest(raw, list(STATUS_KEY), "_ingested_at", TIE_BREAKS))
 
 
 def station_events(raw: DataFrame) -> DataFrame:
