@@ -37,7 +37,7 @@ def build_silver_station_status(spark: SparkSession, source_dir: str) -> DataFra
     """Write the clean status table (partitioned by capture date) and return it."""
     t = _tables(spark, source_dir)
     root = new_workspace(spark, "silver")
-    return build.write_built_table(spark, t.silver, root, "silver_station_status")
+    return build.write_built_table(spark, t.silver_for_write(), root, "silver_station_status", clustered=True)
 
 
 def build_station_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,6 +65,10 @@ class StationTables:
     def silver(self) -> DataFrame:
         return status.silver_station_status(self.raw)
 
+    def silver_for_write(self) -> DataFrame:
+        """Clean status range-clustered by capture date and time, ready to write."""
+        return status.silver_station_status(self.raw, date_clustered=True)
+
     @cached_property
     def events(self) -> DataFrame:
         return status.station_events(self.raw)
@@ -110,15 +114,18 @@ class StationTables:
         }
 
 
-def write_built_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+def write_built_table(
+    spark: SparkSession, df: DataFrame, root: str, name: str, clustered: bool = False
+) -> DataFrame:
     """Write one built table under ``root`` and return it read back (same columns)."""
     path = f"{root}/{name}"
+    columns = [c for c in df.columns if not (clustered and c == "capture_date" and name == "silver_station_status")]
     if name in TIME_LAYOUT:
         date_col, ts = TIME_LAYOUT[name]
-        sinks.write_time_clustered(df, path, ts, date_col)
+        sinks.write_time_clustered(df, path, ts, date_col, clustered=clustered)
     else:
         sinks.replace_table(df, path)
-    return read_built_table(spark, root, name, df.columns)
+    return read_built_table(spark, root, name, columns)
 
 
 def read_built_table(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
@@ -146,7 +153,10 @@ def materialize(tables: StationTables, root: str, names=BUILT_TABLES) -> dict[st
             tables.__dict__[attr] = out[name]
 
     if "silver_station_status" in want or need_facts:
-        write("silver_station_status", "silver")
+        out["silver_station_status"] = write_built_table(
+            spark, tables.silver_for_write(), root, "silver_station_status", clustered=True
+        )
+        tables.__dict__["silver"] = out["silver_station_status"]
     if "silver_station_events" in want:
         write("silver_station_events", "events")
     if need_dim:

@@ -63,18 +63,23 @@ def replace_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    cluster_by: str | None = None,
+    cluster_by: Sequence[str] = (),
+    clustered: bool = False,
 ) -> int:
     """Replace the table's rows and schema; return the number of rows written.
 
     The count is observed during the write itself, not by a second pass. With
-    ``cluster_by``, rows are range-partitioned and sorted on that column so
-    each file covers a narrow time range and each date folder gets few files.
+    ``cluster_by``, rows are range-partitioned and sorted on those columns so
+    each file covers a narrow time range and each date folder gets few files;
+    ``clustered`` says the input is already range-partitioned that way, so
+    only the (usually already satisfied) sort remains.
     """
     obs = Observation("written")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if cluster_by is not None:
-        out = out.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+    if cluster_by:
+        if not clustered:
+            out = out.repartitionByRange(*cluster_by)
+        out = out.sortWithinPartitions(*cluster_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -82,11 +87,13 @@ def replace_table(
     return int(obs.get.get("rows", 0))
 
 
-def write_time_clustered(df: DataFrame, path: str, ts: str, date_col: str) -> int:
+def write_time_clustered(
+    df: DataFrame, path: str, ts: str, date_col: str, clustered: bool = False
+) -> int:
     """Replace a keyed time series laid out by the UTC date of ``ts``, sorted by ``ts``."""
     if date_col not in df.columns:
         df = df.withColumn(date_col, F.to_date(ts))
-    return replace_table(df, path, partition_by=[date_col], cluster_by=ts)
+    return replace_table(df, path, partition_by=[date_col], cluster_by=[date_col, ts], clustered=clustered)
 
 
 def append_table(df: DataFrame, path: str) -> int:
@@ -126,13 +133,13 @@ def upsert(
     if not dates:
         return 0
     if not table_exists(spark, path):
-        return replace_table(staged, path, partition_by=[date_col], cluster_by=ts)
+        return replace_table(staged, path, partition_by=[date_col], cluster_by=[date_col, ts])
     existing = read_table(spark, path).where(F.col(date_col).isin(dates))
     kept = existing.join(staged, null_safe_condition(existing, staged, keys), "left_anti")
     merged = evolve_schema(kept, staged.select(*staged.columns)).checkpoint(eager=True)
     (
-        merged.repartitionByRange(ts)
-        .sortWithinPartitions(ts)
+        merged.repartitionByRange(date_col, ts)
+        .sortWithinPartitions(date_col, ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
