@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import EPOCH
-from dockflow.operators.joins import maybe_broadcast
 from dockflow.operators.latest import latest_capture
 from dockflow.operators.members import with_unknown_member
 from dockflow.operators.scd2 import history_from_captures
+from dockflow.operators.versions import (
+    lookup,
+    number_versions,
+    surrogate_key,
+    unknown_defaults,
+    validity_bounds,
+)
 
 STATION_KEY = "station_id"
 TRACKED = (
@@ -79,7 +85,7 @@ def region_names(regions: DataFrame) -> DataFrame:
 
 def station_key(station_id: str, start: str) -> F.Column:
     """Version key: md5 of the station id and the real start in epoch microseconds."""
-    return F.md5(F.concat_ws("-", F.col(station_id), F.unix_micros(F.col(start)).cast("string")))
+    return surrogate_key(station_id, F.unix_micros(F.col(start)))
 
 
 def dim_station(history: DataFrame, regions: DataFrame) -> DataFrame:
@@ -90,23 +96,15 @@ def dim_station(history: DataFrame, regions: DataFrame) -> DataFrame:
     region becomes '-1'; an unlisted region keeps its id and is named
     'Unknown'.
     """
-    w = Window.partitionBy(STATION_KEY).orderBy("valid_from")
-    versions = history.withColumn("version_number", F.row_number().over(w))
-    names = maybe_broadcast(region_names(regions))
-    joined = versions.join(names, "region_id", "left")
-    dim = joined.select(
-        station_key(STATION_KEY, "valid_from").alias("station_key"),
-        STATION_KEY,
-        F.col("version_number").cast("int").alias("version_number"),
-        *[c for c in TRACKED if c not in ("region_id",)],
-        F.coalesce("region_id", F.lit(UNKNOWN_ID)).alias("region_id"),
-        F.coalesce("_region_name", F.lit(UNKNOWN_REGION_NAME)).alias("region_name"),
-        F.when(F.col("version_number") == 1, F.lit(EPOCH).cast("timestamp"))
-        .otherwise(F.col("valid_from"))
-        .alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    ).select(*DIM_STATION_COLUMNS)
+    versions = number_versions(history, STATION_KEY).withColumn(
+        "station_key", station_key(STATION_KEY, "valid_from")
+    )
+    versions = validity_bounds(versions, EPOCH)
+    named = lookup(versions, region_names(regions).withColumnRenamed("_region_name", "region_name"), "region_id")
+    dim = unknown_defaults(
+        named.select(*DIM_STATION_COLUMNS),
+        {"region_id": UNKNOWN_ID, "region_name": UNKNOWN_REGION_NAME},
+    )
     return with_unknown_member(
         dim,
         {

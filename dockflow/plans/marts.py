@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import calendar_parts, fill_rate, health_status, ratio_half_up
 from dockflow.functions.rates import mean_half_up, rate_ticks
-from dockflow.operators.joins import BROADCAST_MAX_ROWS, maybe_broadcast, point_in_time_join
+from dockflow.operators.joins import BROADCAST_MAX_ROWS, point_in_time_join
+from dockflow.operators.versions import current_version_join
 from dockflow.plans.catalog import (
     UNKNOWN_ID,
     UNKNOWN_KEY,
@@ -210,20 +211,24 @@ def mart_station_health(
     A station without a current version (retired, never listed, NULL id) is
     'Unknown station' in region '-1' / 'Unknown'.
     """
-    scored = station_counts(facts)
-    scored = scored.withColumn("health_status", health_status())
-    current = dim.where(F.col("is_current")).select(
-        F.col("station_id").alias("_sid"),
-        F.col("station_name").alias("_name"),
-        "short_name",
-        "latitude",
-        "longitude",
-        "capacity",
-        F.col("region_id").alias("_region_id"),
-        F.col("region_name").alias("_region_name"),
+    scored = station_counts(facts).withColumn("health_status", health_status())
+    joined = current_version_join(
+        scored,
+        dim.select(
+            "station_id",
+            F.col("station_name").alias("_name"),
+            "short_name",
+            "latitude",
+            "longitude",
+            "capacity",
+            F.col("region_id").alias("_region_id"),
+            F.col("region_name").alias("_region_name"),
+            "is_current",
+        ),
+        "station_id",
+        ["_name", "short_name", "latitude", "longitude", "capacity", "_region_id", "_region_name"],
+        max_broadcast_rows,
     )
-    current = maybe_broadcast(current, max_broadcast_rows)
-    joined = scored.join(current, F.col("station_id") == F.col("_sid"), "left")
     return joined.select(
         "station_id",
         F.coalesce("_name", F.lit(UNKNOWN_STATION_NAME)).alias("station_name"),

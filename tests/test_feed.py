@@ -154,3 +154,15 @@ def test_event_stream_equals_the_batch_log_and_resumes(spark):
     second.write.mode("append").parquet(f"{root}/raw")
     streamed = stream_events(spark, f"{root}/raw", unit)
     assert_same_rows(streamed.collect(), station_events(raw).collect())
+
+
+def test_landed_documents_read_back_as_nested_captures(spark):
+    from dockflow.sources.landing import explode_records, read_captures
+
+    root = scratch(spark) + "/landing"
+    land_documents(feed_documents(made_up_records(spark)), root)
+    captures = read_captures(spark, f"{root}/station_status")
+    assert captures.count() == 4
+    records = explode_records(captures, "stations")
+    assert records.count() == 5
+    assert records.where("record.station_id = 's1'").count() == 3
