@@ -165,7 +165,12 @@ def materialize(tables: StationTables, root: str, names=BUILT_TABLES) -> dict[st
     if "dim_region" in want:
         write("dim_region", "dim_region")
     if need_facts:
-        write("fct_station_availability", "facts")
+        # Clean status was just written range-clustered on capture time and the
+        # version join is map-side, so fact rows arrive time-clustered already.
+        out["fct_station_availability"] = write_built_table(
+            spark, tables.facts, root, "fct_station_availability", clustered=True
+        )
+        tables.__dict__["facts"] = out["fct_station_availability"]
     if "agg_system_hourly" in want:
         write("agg_system_hourly", "hourly")
     if "mart_station_health" in want:
