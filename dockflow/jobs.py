@@ -539,3 +539,21 @@ def hourly_status_run(spark: SparkSession, source_dir: str, now: dt.datetime | N
     use_utc(spark)
     now = now or dt.datetime.now(dt.timezone.utc)
     return run_hourly(spark, source_dir, new_workspace(spark, "hourly"), now)
+
+
+# ------------------------------------------------------------------ trends
+
+
+def station_daily_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and UTC day: observations and availability rates."""
+    from dockflow.plans.trends import station_daily_availability as daily
+
+    return daily(_tables(spark, source_dir).facts)
+
+
+def load_latency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw load batch: rows, capture window and delay behind capture."""
+    from dockflow.plans.trends import load_latency
+
+    use_utc(spark)
+    return load_latency(src.status_raw(spark, source_dir))
