@@ -11,7 +11,6 @@ import pandas as pd
 
 from dockflow.plans.refresh import incremental_refresh, read_keyed, replay_incremental_schedule
 from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
-from dockflow.sources import sinks
 from dockflow.sources import tables as src
 from dockflow.sources.tables import RAW_STATUS_SCHEMA
 from tests.conftest import data_dir
