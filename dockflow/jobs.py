@@ -557,3 +557,10 @@ def load_latency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
     use_utc(spark)
     return load_latency(src.status_raw(spark, source_dir))
+
+
+def station_outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, each run of consecutive non-operational captures and its recovery."""
+    from dockflow.plans.trends import outage_episodes
+
+    return outage_episodes(_tables(spark, source_dir).facts)

@@ -58,3 +58,61 @@ def load_latency(raw: DataFrame) -> DataFrame:
         "max_delay_minutes",
         "late_rows",
     )
+
+
+def outage_episodes(facts: DataFrame) -> DataFrame:
+    """Runs of consecutive captures in which a station was not operational.
+
+    One row per station and episode: ``started_at`` and ``ended_at`` are the
+    first and last non-operational captures of the run, ``recovered_at`` the
+    next operational capture (NULL while the outage lasts), ``observations``
+    the captures in the run and ``duration_minutes`` the time from start to
+    recovery (or to the last capture when still down). A NULL state counts as
+    down, as in the downtime rate; a NULL station id is one station.
+
+    Islands are found in two levels so no station's full history sits in one
+    task: first within each (station, hour) with a window, collapsing runs to
+    hourly segments; then across hours with a window over those segments,
+    whose count per station is bounded by hours and state changes, not rows.
+    """
+    from pyspark.sql import Window
+
+    down = F.coalesce(~F.col("is_operational"), F.lit(True))
+    rows = facts.select(
+        "station_id", "captured_at", down.alias("down"), F.date_trunc("hour", "captured_at").alias("_hour")
+    )
+    in_hour = Window.partitionBy("station_id", "_hour").orderBy("captured_at")
+    rows = rows.withColumn(
+        "_change", F.coalesce(F.lag("down").over(in_hour) != F.col("down"), F.lit(True)).cast("int")
+    ).withColumn("_seg", F.sum("_change").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = rows.groupBy("station_id", "_hour", "_seg").agg(
+        F.first("down").alias("down"),
+        F.min("captured_at").alias("first_at"),
+        F.max("captured_at").alias("last_at"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    across = Window.partitionBy("station_id").orderBy("first_at")
+    segments = (
+        segments.withColumn("_next_at", F.lead("first_at").over(across))
+        .withColumn("_change", F.coalesce(F.lag("down").over(across) != F.col("down"), F.lit(True)).cast("int"))
+        .withColumn("_episode", F.sum("_change").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    episodes = (
+        segments.where("down")
+        .groupBy("station_id", "_episode")
+        .agg(
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.max_by("_next_at", "first_at").alias("recovered_at"),
+            F.sum("n").alias("observations"),
+        )
+    )
+    end = F.coalesce("recovered_at", "ended_at")
+    return episodes.select(
+        "station_id",
+        "started_at",
+        "ended_at",
+        "recovered_at",
+        F.col("observations").cast("long").alias("observations"),
+        ((F.unix_micros(end) - F.unix_micros("started_at")) / F.lit(60_000_000.0)).alias("duration_minutes"),
+    )
