@@ -151,11 +151,15 @@ def materialize(tables: StationTables, root: str, names=BUILT_TABLES) -> dict[st
         if attr:
             tables.__dict__[attr] = out[name]
 
-    if "silver_station_status" in want or need_facts:
+    if "silver_station_status" in want:
         out["silver_station_status"] = write_built_table(
             spark, tables.silver_for_write(), root, "silver_station_status", clustered=True
         )
         tables.__dict__["silver"] = out["silver_station_status"]
+    elif need_facts:
+        # Facts only: feed them the range-clustered clean status directly
+        # instead of writing and re-reading it.
+        tables.__dict__["silver"] = tables.silver_for_write().drop("capture_date")
     if "silver_station_events" in want:
         write("silver_station_events", "events")
     if need_dim:
