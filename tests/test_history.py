@@ -107,3 +107,23 @@ def test_point_in_time_join_takes_the_version_valid_at_capture(spark):
     assert got[("rename", C2 + dt.timedelta(days=1))]["station_name"] == "A (moved)"
     for key in [("retire", C3), ("gap", C2 + dt.timedelta(hours=1)), ("never", C2), (None, C2)]:
         assert got[key]["station_key"] == "UNKNOWN", key
+
+
+def test_point_in_time_join_gives_the_same_rows_without_broadcast(spark):
+    from dockflow.operators.joins import fits_broadcast
+    from dockflow.plans.build import StationTables
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    t = StationTables.from_source(spark, data_dir("sf0.001"))
+    assert fits_broadcast(t.dim_station, 10_000) and not fits_broadcast(t.dim_station, 3)
+    broadcast = fct_station_availability(t.silver, t.dim_station).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = fct_station_availability(t.silver, t.dim_station, max_broadcast_rows=0)
+        text = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "NestedLoopJoin" not in text
+        assert_same_rows(shuffled.collect(), broadcast)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
