@@ -17,11 +17,11 @@ from dockflow.plans import catalog, marts, status
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
 
-# Table name -> (partition column, clustering column) for time-laid-out tables.
+# Time-laid-out tables (hourly partitions, sorted by capture time) and their own columns.
 TIME_LAYOUT = {
-    "silver_station_status": ("capture_date", "captured_at"),
-    "silver_station_events": ("capture_date", "captured_at"),
-    "fct_station_availability": ("capture_date", "captured_at"),
+    "silver_station_status": status.SILVER_COLUMNS,
+    "silver_station_events": status.EVENT_COLUMNS,
+    "fct_station_availability": marts.FACT_COLUMNS,
 }
 
 BUILT_TABLES = (
@@ -118,11 +118,12 @@ def write_built_table(
 ) -> DataFrame:
     """Write one built table under ``root`` and return it read back (same columns)."""
     path = f"{root}/{name}"
-    columns = [c for c in df.columns if not (clustered and c == "capture_date" and name == "silver_station_status")]
     if name in TIME_LAYOUT:
-        date_col, ts = TIME_LAYOUT[name]
-        sinks.write_time_clustered(df, path, ts, date_col, clustered=clustered)
+        own = TIME_LAYOUT[name]
+        columns = [*own, *[c for c in df.columns if c not in own and c not in sinks.TIME_PARTITIONS]]
+        sinks.write_time_clustered(df, path, "captured_at", clustered=clustered)
     else:
+        columns = df.columns
         sinks.replace_table(df, path)
     return read_built_table(spark, root, name, columns)
 
@@ -159,7 +160,7 @@ def materialize(tables: StationTables, root: str, names=BUILT_TABLES) -> dict[st
     elif need_facts:
         # Facts only: feed them the range-clustered clean status directly
         # instead of writing and re-reading it.
-        tables.__dict__["silver"] = tables.silver_for_write().drop("capture_date")
+        tables.__dict__["silver"] = tables.silver_for_write().drop(*sinks.TIME_PARTITIONS)
     if "silver_station_events" in want:
         write("silver_station_events", "events")
     if need_dim:

@@ -101,18 +101,20 @@ def silver_station_status(raw: DataFrame, date_clustered: bool = False) -> DataF
     A NULL station id is one key value. Columns added to the raw table later
     (schema evolution) are carried through after the standard columns.
 
-    With ``date_clustered``, the rows are range-partitioned once on
-    (capture date, capture time) and carry a ``capture_date`` column: the
-    deduplication window then needs no shuffle of its own (a key never spans
-    two ranges) and its output is already ordered for a date-partitioned,
-    time-sorted write, so building the table costs one shuffle and one sort.
+    With ``date_clustered``, the rows are range-partitioned once on the
+    table's time partitions and capture time, and carry those partition
+    columns: the deduplication window then needs no shuffle of its own (a key
+    never spans two ranges) and its output is already ordered for the
+    partitioned, time-sorted write, so building the table costs one shuffle
+    and one sort.
     """
     if not date_clustered:
         return type_status(dedup_latest(raw, list(STATUS_KEY), "_ingested_at", TIE_BREAKS))
-    ranged = raw.withColumn("capture_date", F.to_date("captured_at")).repartitionByRange(
-        "capture_date", "captured_at"
-    )
-    keys = ["capture_date", "captured_at", "station_id"]
+    from dockflow.sources.sinks import time_partitions, with_time_partitions
+
+    parts = list(time_partitions(raw.sparkSession))
+    ranged = with_time_partitions(raw, "captured_at", parts).repartitionByRange(*parts, "captured_at")
+    keys = [*parts, "captured_at", "station_id"]
     return type_status(dedup_latest(ranged, keys, "_ingested_at", TIE_BREAKS))
 
 

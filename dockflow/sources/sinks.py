@@ -1,8 +1,11 @@
 """Table writes: replace, time-clustered layout, keyed upsert, schema evolution.
 
 Tables are Parquet folders. Keyed time series are partitioned by the UTC date
-of their capture time and sorted by it inside files, so a recent time range
-reads a few partitions. Writes that replace data first materialize their input
+of their capture time, or by date and hour, and sorted by it inside files, so
+a recent time range reads, and a lookback upsert rewrites, only the partitions
+it touches. ``spark.dockflow.layout.granularity`` chooses: ``day`` (default)
+keeps files large for a single system's feed; ``hour`` suits large
+installations, where one day is too much to rewrite on every hourly refresh. Writes that replace data first materialize their input
 with ``DataFrame.checkpoint`` (shared storage), cutting lineage to the files
 they are about to overwrite.
 """
@@ -87,13 +90,44 @@ def replace_table(
     return int(obs.get.get("rows", 0))
 
 
+# Partition columns a keyed time series may use, derived from the capture time.
+TIME_PARTITIONS = ("capture_date", "capture_hour")
+GRANULARITY_CONF = "spark.dockflow.layout.granularity"
+
+
+def time_partitions(spark: SparkSession) -> tuple[str, ...]:
+    """Partition columns for new keyed tables: by day (default) or by day and hour."""
+    granularity = (spark.conf.get(GRANULARITY_CONF, "day") or "day").lower()
+    if granularity not in ("day", "hour"):
+        raise ValueError(f"{GRANULARITY_CONF} must be day or hour, not {granularity!r}")
+    return TIME_PARTITIONS if granularity == "hour" else TIME_PARTITIONS[:1]
+
+
+def table_time_partitions(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The time partition columns an existing table was written with."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/capture_date=*/capture_hour=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return TIME_PARTITIONS if found is not None and len(found) > 0 else TIME_PARTITIONS[:1]
+
+
+def with_time_partitions(df: DataFrame, ts: str, parts: Sequence[str] = TIME_PARTITIONS) -> DataFrame:
+    """Add the UTC date (and hour) of ``ts`` when missing (the session zone must be UTC)."""
+    if "capture_date" in parts and "capture_date" not in df.columns:
+        df = df.withColumn("capture_date", F.to_date(ts))
+    if "capture_hour" in parts and "capture_hour" not in df.columns:
+        df = df.withColumn("capture_hour", F.hour(ts))
+    return df
+
+
 def write_time_clustered(
-    df: DataFrame, path: str, ts: str, date_col: str, clustered: bool = False
+    df: DataFrame, path: str, ts: str, clustered: bool = False, parts: Sequence[str] | None = None
 ) -> int:
-    """Replace a keyed time series laid out by the UTC date of ``ts``, sorted by ``ts``."""
-    if date_col not in df.columns:
-        df = df.withColumn(date_col, F.to_date(ts))
-    return replace_table(df, path, partition_by=[date_col], cluster_by=[date_col, ts], clustered=clustered)
+    """Replace a keyed time series laid out by UTC date (and hour) of ``ts``, sorted by ``ts``."""
+    parts = list(parts if parts is not None else time_partitions(df.sparkSession))
+    df = with_time_partitions(df, ts, parts)
+    return replace_table(df, path, partition_by=parts, cluster_by=[*parts, ts], clustered=clustered)
 
 
 def append_table(df: DataFrame, path: str) -> int:
@@ -113,36 +147,41 @@ def upsert(
     path: str,
     updates: DataFrame,
     keys: Sequence[str],
-    date_col: str,
     ts: str,
 ) -> int:
     """Replace rows matching ``keys``, insert new keys, delete nothing.
 
-    ``date_col`` partitions the table and is derived from ``ts``, which is part
-    of the key, so a row never changes partition. Only the dates present in
-    ``updates`` are read and rewritten (dynamic partition overwrite); untouched
-    rows of those dates are carried over. Key comparison is NULL-safe. Applying
+    The table is partitioned by the date (and hour) of ``ts``, which is part
+    of the key, so a row never changes partition. Only the partitions present
+    in ``updates`` are read and rewritten (dynamic partition overwrite);
+    untouched rows of those partitions are carried over. The table's existing
+    layout is kept. Key comparison is NULL-safe. Applying
     the same updates twice leaves the table unchanged. Returns the number of
     update rows applied. Assumes a single writer; recover a broken table with a
     full refresh.
     """
-    if date_col not in updates.columns:
-        updates = updates.withColumn(date_col, F.to_date(ts))
-    staged = updates.checkpoint(eager=True)
-    dates = [r[0] for r in staged.select(date_col).distinct().collect()]
-    if not dates:
+    exists = table_exists(spark, path)
+    parts = list(table_time_partitions(spark, path) if exists else time_partitions(spark))
+    staged = with_time_partitions(updates, ts, parts).checkpoint(eager=True)
+    touched = staged.select(*parts).distinct().collect()
+    if not touched:
         return 0
-    if not table_exists(spark, path):
-        return replace_table(staged, path, partition_by=[date_col], cluster_by=[date_col, ts])
-    existing = read_table(spark, path).where(F.col(date_col).isin(dates))
+    if not exists:
+        return replace_table(staged, path, partition_by=parts, cluster_by=[*parts, ts])
+    # One flat IN over partition values (not a chain of ORs), so a run that
+    # touches many partitions still prunes to exactly those.
+    key = F.concat_ws("/", *[F.col(c).cast("string") for c in parts])
+    wanted = sorted({"/".join(str(v) for v in row) for row in touched})
+    days = sorted({row[0] for row in touched})
+    existing = read_table(spark, path).where(F.col("capture_date").isin(days) & key.isin(wanted))
     kept = existing.join(staged, null_safe_condition(existing, staged, keys), "left_anti")
     merged = evolve_schema(kept, staged.select(*staged.columns)).checkpoint(eager=True)
     (
-        merged.repartitionByRange(date_col, ts)
-        .sortWithinPartitions(date_col, ts)
+        merged.repartitionByRange(*parts, ts)
+        .sortWithinPartitions(*parts, ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
+        .partitionBy(*parts)
         .parquet(path)
     )
     return staged.count()

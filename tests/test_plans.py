@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from dockflow.plans.build import StationTables
 from dockflow.plans.refresh import after_cutoff
 from dockflow.sources import sinks
@@ -28,13 +30,21 @@ def test_point_in_time_join_is_an_equi_join(spark):
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
 
 
-def test_lookback_filter_reaches_the_scan_and_prunes_dates(spark):
+@pytest.mark.parametrize("granularity", ["day", "hour"])
+def test_lookback_filter_reaches_the_scan_and_prunes_partitions(spark, granularity):
     import os
     import uuid
 
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"plan-{uuid.uuid4().hex}")
     t = StationTables.from_source(spark, data_dir("sf0.001"))
-    sinks.write_time_clustered(t.silver, path, "captured_at", "capture_date")
-    cut = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
-    text = plan(after_cutoff(sinks.read_table(spark, path), cut))
-    assert "PartitionFilters: [isnotnull(capture_date" in text and "PushedFilters: [IsNotNull(captured_at), GreaterThan(captured_at" in text
+    parts = ("capture_date", "capture_hour") if granularity == "hour" else ("capture_date",)
+    sinks.write_time_clustered(t.silver, path, "captured_at", parts=parts)
+    assert sinks.table_time_partitions(spark, path) == parts
+    cut = dt.datetime(2026, 3, 29, 12, tzinfo=dt.timezone.utc)
+    recent = after_cutoff(sinks.read_table(spark, path), cut)
+    text = plan(recent)
+    pruned = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert all(p in pruned for p in parts)
+    assert "PushedFilters: [IsNotNull(captured_at), GreaterThan(captured_at" in text
+    everything = sinks.read_table(spark, path)
+    assert recent.count() == everything.where(everything.captured_at > cut).count() > 0

@@ -129,3 +129,23 @@ def test_replay_matches_running_every_load_on_landed_tables(spark):
         for r in replay_incremental_schedule(src.status_raw(spark, source)).collect()
     }
     assert got == expected
+
+
+def test_hourly_layout_upserts_only_touched_hours(spark):
+    from dockflow.sources import sinks
+
+    previous = spark.conf.get(sinks.GRANULARITY_CONF, "day")
+    spark.conf.set(sinks.GRANULARITY_CONF, "hour")
+    try:
+        path = scratch(spark) + "/silver"
+        base = raw_rows(spark, [("a", at(1), at(1, 5), 1), ("a", at(10), at(10, 5), 2), ("b", at(11), at(11, 5), 3)])
+        incremental_refresh(spark, base, path, silver_station_status)
+        assert sinks.table_time_partitions(spark, path) == sinks.TIME_PARTITIONS
+        more = base.unionByName(raw_rows(spark, [("a", at(10), at(12), 9), ("c", at(12), at(12, 5), 4)]))
+        incremental_refresh(spark, more, path, silver_station_status)
+        once = snapshot(spark, path)
+        assert [(s, b) for s, _, _, b in once] == [("a", 1), ("a", 9), ("b", 3), ("c", 4)]
+        incremental_refresh(spark, more, path, silver_station_status)
+        assert snapshot(spark, path) == once
+    finally:
+        spark.conf.set(sinks.GRANULARITY_CONF, previous)
