@@ -1,5 +1,6 @@
 -- Facts: clean_status joined to the dim_station version valid at capture time.
-SELECT s.captured_at, CAST(s.captured_at AS DATE) AS capture_date, CAST(hour(s.captured_at) AS INTEGER) AS capture_hour,
+SELECT s.captured_at, CAST(timezone('UTC', s.captured_at) AS DATE) AS capture_date,
+  CAST(hour(timezone('UTC', s.captured_at)) AS INTEGER) AS capture_hour,
   s.station_id, coalesce(d.station_key, 'UNKNOWN') AS station_key,
   CASE WHEN d.station_key IS NULL THEN '-1' ELSE d.region_id END AS region_id,
   CASE WHEN d.station_key IS NULL THEN 'Unknown' ELSE d.region_name END AS region_name,
