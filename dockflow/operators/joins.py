@@ -30,6 +30,25 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, sample_rows: int = 1_000_000) -> list:
+    """Keys holding at least ``min_share`` of the rows, estimated from a random sample.
+
+    Reads only the key column: one count, then a Bernoulli sample of about
+    ``sample_rows`` rows. At most ``1 / min_share`` keys can qualify, so the
+    list collected to the driver is bounded whatever the table size. Only the
+    join strategy depends on it, never the join's result.
+    """
+    keys = df.select(key)
+    total = keys.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sample = keys.sample(withReplacement=False, fraction=fraction, seed=17) if fraction < 1.0 else keys
+    threshold = max(1, int(min_share * min(total, sample_rows)))
+    rows = sample.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold)
+    return [r[key] for r in rows.limit(int(1 / min_share) + 1).collect()]
+
+
 def point_in_time_join(
     facts: DataFrame,
     versions: DataFrame,
@@ -38,6 +57,8 @@ def point_in_time_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    hot: list | None = None,
+    salt_buckets: int = 32,
 ) -> DataFrame:
     """Left interval join: same ``key`` and ``valid_from <= ts < valid_to``.
 
@@ -49,15 +70,35 @@ def point_in_time_join(
     The equi part on ``key`` lets Spark use a hash or sort-merge join with the
     range as a residual filter, never a nested loop. The version table is
     broadcast only when its row count is proven under ``max_broadcast_rows``.
+    Otherwise the join shuffles on ``key``; facts of hot keys (``hot``, or
+    keys found by ``hot_keys``) are spread over ``salt_buckets`` salts by
+    capture time, and only those keys' versions are copied once per salt.
     """
     v = versions.withColumnRenamed(key, "_v_key")
-    v = maybe_broadcast(v, max_broadcast_rows)
     cond: Column = (
         (F.col(key) == F.col("_v_key"))
         & (F.col(valid_from) <= F.col(ts))
         & (F.col(valid_to).isNull() | (F.col(ts) < F.col(valid_to)))
     )
-    return facts.join(v, cond, "left").drop("_v_key")
+    if fits_broadcast(v, max_broadcast_rows):
+        return facts.join(F.broadcast(v), cond, "left").drop("_v_key")
+    hot = hot_keys(facts, key) if hot is None else hot
+    if not hot:
+        return facts.join(v, cond, "left").drop("_v_key")
+    is_hot = F.col(key).isin(hot)
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(ts)), F.lit(salt_buckets))).otherwise(F.lit(0))
+    )
+    salted_versions = v.withColumn(
+        "_v_salt",
+        F.explode(
+            F.when(F.col("_v_key").isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    )
+    joined = salted_facts.join(salted_versions, cond & (F.col("_salt") == F.col("_v_salt")), "left")
+    return joined.drop("_v_key", "_salt", "_v_salt")
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

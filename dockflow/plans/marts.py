@@ -79,7 +79,10 @@ HEALTH_COLUMNS = (
 
 
 def fct_station_availability(
-    status: DataFrame, dim: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    status: DataFrame,
+    dim: DataFrame,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    hot: list | None = None,
 ) -> DataFrame:
     """Each clean observation with the station version valid when it was captured.
 
@@ -98,7 +101,7 @@ def fct_station_availability(
         "valid_to",
     )
     joined = point_in_time_join(
-        status, versions, "station_id", "captured_at", max_broadcast_rows=max_broadcast_rows
+        status, versions, "station_id", "captured_at", max_broadcast_rows=max_broadcast_rows, hot=hot
     )
     cal = calendar_parts("captured_at")
     matched = F.col("_key").isNotNull()

@@ -127,3 +127,22 @@ def test_point_in_time_join_gives_the_same_rows_without_broadcast(spark):
         assert_same_rows(shuffled.collect(), broadcast)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_salted_join_for_hot_stations_gives_the_same_rows(spark):
+    from dockflow.operators.joins import hot_keys
+    from dockflow.plans.build import StationTables
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    t = StationTables.from_source(spark, data_dir("sf0.001"))
+    hot = hot_keys(t.silver, "station_id", min_share=0.05)
+    assert hot and len(hot) <= 20
+    expected = fct_station_availability(t.silver, t.dim_station).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = fct_station_availability(t.silver, t.dim_station, max_broadcast_rows=0, hot=hot[:3])
+        assert_same_rows(salted.collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
