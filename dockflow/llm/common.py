@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -72,3 +73,34 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     ends = np.append(starts[1:], len(hashes))
     most = 2 * bit_votes(hashes, starts) > (ends - starts)[:, None]
     return np.packbits(most, axis=1, bitorder="little").view(np.uint64)[:, 0]
+
+
+# ASCII characters that are neither letters nor digits separate words.
+_BLANKED = bytes.maketrans(
+    bytes(c for c in range(128) if not chr(c).isalnum()), b" " * sum(not chr(c).isalnum() for c in range(128))
+)
+
+
+def plain_words(text: str) -> list[bytes]:
+    """Lower-case words of a text as UTF-8, without ASCII punctuation."""
+    return text.lower().encode("utf-8", "replace").translate(_BLANKED).split()
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values so that each bit depends on all others (the SplitMix64 finish)."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return mixed(np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(0x9E3779B97F4A7C15))
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of ``length`` hashed words; for fewer words, one for all of them."""
+    length = min(length, len(words))
+    total = np.zeros(len(words) - length + 1 if length else 0, np.uint64)
+    for i in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(total)]
+    return mixed(total)
