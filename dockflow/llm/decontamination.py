@@ -10,22 +10,22 @@ document goes for a fingerprint alone.
 Windows without a single shingle of any item have similarity zero; they are
 passed over before fingerprinting, which loses nothing.
 
-Items are taken in blocks of bounded size, one pass over the documents for
-each block, so the benchmark may be of any size.
+Items are taken in blocks of bounded size, each matched on its own, so the
+benchmark may be of any size.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import majority_bits, plain_words, run_hashes, slices, texts, word_hashes
+from dockflow.llm.common import majority_bits, plain_words, run_hashes, word_hashes
 
 DISTANCE = 15  # at most 15: then one of eight bytes has at most one wrong bit
 BLOCK_BYTES = 8 << 20  # benchmark text that one pass holds in memory
@@ -105,44 +105,34 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]
         yield block
 
 
-def contaminated(
+def _matcher(index: Broadcast, least: float, distance: int) -> Callable[[Column], Column]:
+    @F.arrow_udf("array<bigint>")
+    def match(column: pa.Array) -> pa.Array:
+        return pa.array([index.value.matches(t.as_py() or "", least, distance) for t in column], pa.list_(pa.int64()))
+
+    return match.asNondeterministic()
+
+
+def with_items(
     docs: DataFrame,
     benchmark: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
     words: int = 5,
     least: float = 0.8,
     distance: int = DISTANCE,
 ) -> DataFrame:
-    """(``id_col``, items) for every row of ``docs`` that holds a benchmark item.
+    """``docs`` with a column ``items``: the ids of the benchmark items each text holds.
 
-    ``items`` lists the ids of the items that a window of the text resembles with
-    a weighted similarity of at least ``least``. Words are compared in lower case
-    without punctuation. Null or wordless texts and items never match. Empty
-    tables give an empty result; a repeated document is reported each time.
+    An item counts when a window of the text resembles it with a weighted
+    similarity of at least ``least``. Words are compared in lower case without
+    punctuation. An item of fewer than ``words`` words is only found in texts as
+    short. Null or wordless texts and items never match. Every row of ``docs``
+    gives one row, and an empty benchmark matches nothing.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
-    schema = f"id {source.schema['id'].dataType.simpleString()}, items array<long>"
-
-    def passes() -> Iterator[DataFrame]:
-        for block in _blocks(items, BLOCK_BYTES):
-            index = docs.sparkSession.sparkContext.broadcast(Items(block, words))
-
-            def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for part in slices(batch, "text"):
-                        found = [index.value.matches(t, least, distance) for t in texts(part, "text")]
-                        out = pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "items"])
-                        yield out.filter(pa.array([bool(f) for f in found]))
-
-            yield source.mapInArrow(run, schema)
-
-    found = list(passes())
-    if not found:
-        return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_col)
-    if len(found) > 1:
-        joined = reduce(DataFrame.unionByName, found).groupBy("id").agg(F.flatten(F.collect_list("items")).alias("items"))
-        return joined.withColumnRenamed("id", id_col)
-    return found[0].withColumnRenamed("id", id_col)
+    items = benchmark.select(F.col(item_col).cast("long"), F.col(text_col))
+    found = [F.array().cast("array<bigint>")]
+    for block in _blocks(items, BLOCK_BYTES):
+        index = docs.sparkSession.sparkContext.broadcast(Items(block, words))
+        found.append(_matcher(index, least, distance)(F.col(text_col)))
+    return docs.drop("items").withColumn("items", F.array_distinct(F.concat(*found)))

@@ -3,9 +3,7 @@
 Each task streams its documents and keeps a fixed number of open sequences. A
 bit set, with one bit for each amount of free space, finds the fullest
 sequence that still takes a piece. When one sequence too many is open, the
-fullest closes. Sequences still open at the end of a task are short of pieces,
-not of space, so those of all tasks are packed once more, whole, into each
-other.
+fullest closes.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from dockflow.llm.common import slices, texts
 from dockflow.llm.tokenize import encoder
 
 # Sequences a task keeps open.
-OPEN_SEQUENCES = 4096
+OPEN_SEQUENCES = 1024
 
 
 class BestFit:
@@ -60,10 +58,6 @@ class BestFit:
                 self._take((self._free & -self._free).bit_length() - 1)
         return number, self.capacity - free
 
-    def still_open(self) -> dict[int, int]:
-        """Free places of the open bins."""
-        return {number: free for free, numbers in enumerate(self._bins) for number in numbers}
-
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones, after a shorter first one if needed."""

@@ -225,7 +225,7 @@ def fit(docs: DataFrame, rows: int = FIT_ROWS) -> Model | None:
     return Model(np.array(weights), tuple(biases))
 
 
-def classify(
+def judged(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
@@ -233,28 +233,25 @@ def classify(
     threshold: float = 0.5,
     rows: int = FIT_ROWS,
 ) -> DataFrame:
-    """(``id_col``, junk, abuse, kept): chances of each fault, and whether both stay below ``threshold``.
+    """``docs`` with a column ``verdict``: junk and abuse (chances), kept (both below ``threshold``).
 
     ``labels`` holds curated labels for some ids: ``quality`` (0: bad) and ``toxic``
-    (1: abusive), either may be null; of repeated ids the harshest label counts. It may be
-    empty. Null, empty and blank texts show no fault and are kept. Every row
-    of ``docs`` gives one row, repeated ids included.
+    (1: abusive), either may be null; of repeated ids the harshest label counts.
+    It may be empty. Null, empty and blank texts show no fault and are kept. Every
+    row of ``docs`` gives one row, repeated ids included.
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(
         F.max((F.col("quality") == 0).cast("int")).alias("junk"), F.max((F.col("toxic") > 0).cast("int")).alias("abuse")
     )
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    model = fit(source.join(known, "id", "left"), rows)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by FEATURES
-    kind = source.schema["id"].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(fit(source.join(known, "id", "left"), rows))  # FEATURES bounds its size
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = shared.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = np.array([judge.chances(t) if judge else (0.0, 0.0) for t in texts(part, "text")])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), *map(pa.array, found.T), pa.array((found < threshold).all(1))], ["id", *FAULTS, "kept"]
-                )
+    @F.arrow_udf("junk double, abuse double, kept boolean")
+    def judge(column: pa.Array) -> pa.Array:
+        found = np.zeros((len(column), len(FAULTS)))
+        if shared.value:
+            for i, text in enumerate(column):
+                found[i] = shared.value.chances(text.as_py() or "")
+        return pa.StructArray.from_arrays([*map(pa.array, found.T.copy()), pa.array((found < threshold).all(1))], [*FAULTS, "kept"])
 
-    return source.mapInArrow(run, f"id {kind}, junk double, abuse double, kept boolean").withColumnRenamed("id", id_col)
+    return docs.drop("verdict").withColumn("verdict", judge.asNondeterministic()(F.col(text_col)))

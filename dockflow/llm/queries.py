@@ -1,12 +1,54 @@
-"""The corpus operators applied to the tables of a source folder."""
+"""The corpus operators applied to the tables of a source folder.
+
+Functions take the folder; those that tokenise read their vocabulary from
+``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import read_table
+from dockflow.llm.decontamination import with_items
+from dockflow.llm.line_dedup import without_repeated_lines
+from dockflow.llm.packing import pack
+from dockflow.llm.quality_classifier import judged
 from dockflow.llm.simhash_dedup import near_duplicate_groups
+from dockflow.llm.tokenize import broadcast_vocabulary
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    docs, benchmark = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    return with_items(docs, benchmark).where(F.size("items") > 0).select("doc_id", "items")
+
+
+def line_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that other places already have."""
+    return without_repeated_lines(read_table(spark, source_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of at most 2048 tokens."""
+    vocabulary = broadcast_vocabulary(spark, _tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    return pack(read_table(spark, source_dir, "documents"), vocabulary).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document the chances that it is junk or abusive, and whether it is kept."""
+    docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    return judged(docs, labels).select("doc_id", "verdict.*")
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
