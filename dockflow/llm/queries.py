@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.common import read_table
 from dockflow.llm.decontamination import with_items
+from dockflow.llm.lempel_ziv_dedup import shared_passages
 from dockflow.llm.line_dedup import without_repeated_lines
 from dockflow.llm.packing import pack
 from dockflow.llm.quality_classifier import judged
 from dockflow.llm.simhash_dedup import near_duplicate_groups
+from dockflow.llm.suffix_dedup import repeated_strings
 from dockflow.llm.tokenize import broadcast_vocabulary
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -55,3 +57,19 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every document: shingles of three words, at most two differing bits."""
     groups = near_duplicate_groups(read_table(spark, source_dir, "documents"), words=3, distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_string_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return repeated_strings(read_table(spark, source_dir, "documents"), length=200).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def shared_passage_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the words of 13-word passages that an earlier document has."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return shared_passages(read_table(spark, source_dir, "documents"), words=13).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
