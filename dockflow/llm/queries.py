@@ -17,11 +17,15 @@ from dockflow.llm.lempel_ziv_dedup import shared_passages
 from dockflow.llm.line_dedup import without_repeated_lines
 from dockflow.llm.packing import pack
 from dockflow.llm.quality_classifier import judged
+from dockflow.llm.quality_rules import broadcast_model, judged_by_rules
 from dockflow.llm.simhash_dedup import near_duplicate_groups
 from dockflow.llm.suffix_dedup import repeated_strings
+from dockflow.llm.token_files import read_tokens, write_tokens
 from dockflow.llm.tokenize import broadcast_vocabulary
+from dockflow.session import new_workspace
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+FALLBACK_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -73,3 +77,18 @@ def shared_passage_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_passages(read_table(spark, source_dir, "documents"), words=13).select(
         "doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def token_file_index(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to compressed token files and list them as read back."""
+    vocabulary = broadcast_vocabulary(spark, _tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    files = write_tokens(read_table(spark, source_dir, "documents"), vocabulary, new_workspace(spark, "tokens"))
+    return read_tokens(files).select(
+        "doc_id", "start", F.expr("cast(octet_length(tokens) div 4 as long)").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def rule_verdicts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Counts and tokeniser fit of every document, and whether the quality rules keep it."""
+    model = broadcast_model(spark, _tokenizer_file(FALLBACK_VOCABULARY, tokenizer_dir))
+    return judged_by_rules(read_table(spark, source_dir, "documents"), model)

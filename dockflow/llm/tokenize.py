@@ -6,6 +6,7 @@ megabytes), so executors need no copy of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import islice
 
@@ -16,15 +17,29 @@ from pyspark.sql import SparkSession
 WORDS_KEPT = 600_000
 
 
-class Memo(dict):
-    """Ids of words. An unknown word is noted in ``missing`` and stands for itself."""
+class WordMemo(dict):
+    """Ids of words, kept as bytes. ``learn`` gives those of new words."""
 
-    missing: set[str] = set()
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], most: int = WORDS_KEPT) -> None:
+        self._learn, self._most = learn, most
+        self._missing: set[str] = set()
 
     def __missing__(self, word: str) -> str:
-        self.missing.add(word)
+        self._missing.add(word)
         return word
 
+    def look_up(self, texts: Iterable[list[str]]) -> list[bytes]:
+        """The joined ids of each list of words."""
+        found = [list(map(self.__getitem__, words)) for words in texts]
+        missing, self._missing = list(self._missing), set()
+        new = dict(zip(missing, self._learn(missing))) if missing else {}
+        ids = [b"".join([p if p.__class__ is bytes else new[p] for p in parts]) for parts in found]
+        self.update(new)
+        if len(self) > self._most:  # the words met first are the common ones
+            for word in list(islice(self, self._most * 3 // 4, None)):
+                del self[word]
+        return ids
+
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The text of a ``tokenizers`` JSON file, for :func:`encoder`."""
@@ -47,19 +62,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         size = self._tokenizer.get_vocab_size()
         self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
-        self._memo = Memo()
+        self._memo = WordMemo(self._learn)
         self._line_end = len(self._encode("\n"))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _learn(self, words: list[str]) -> list[bytes]:
         """Encode words as one text and cut its ids where their bytes end."""
         spelled = [w if w[0] == "\n" else " " + w for w in words]
         ids = self._encode("".join(spelled))
         ends = np.cumsum([len(w.encode("utf-8")) for w in spelled])
-        cuts = 4 * np.searchsorted(np.cumsum(self._bytes[np.frombuffer(ids, "<u4")]), ends, "right")
-        return {w: ids[i:j] for w, i, j in zip(words, [0, *cuts.tolist()], cuts.tolist())}
+        cuts = (4 * np.searchsorted(np.cumsum(self._bytes[np.frombuffer(ids, "<u4")]), ends, "right")).tolist()
+        return [ids[i:j] for i, j in zip([0, *cuts], cuts)]
 
     def _regular(self, text: str) -> bool:
         """Whether all white space is single blanks and line ends between words."""
@@ -71,22 +86,10 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A text that spells a special token gets that token's id."""
-        self._memo.missing = set()
-        look, found = self._memo.__getitem__, []
-        for text in texts:
-            if self._regular(text):
-                found.append(list(map(look, f"\n{text}".replace("\n", " \n").split(" ")[1:])))
-            else:
-                found.append(self._encode(text))
-        new = self._learn(list(self._memo.missing)) if self._memo.missing else {}
-        ids = [
-            x if x.__class__ is bytes else b"".join([p if p.__class__ is bytes else new[p] for p in x])[self._line_end :]
-            for x in found
-        ]
-        self._memo.update(new)
-        if len(self._memo) > WORDS_KEPT:  # the words met first are the common ones
-            self._memo = Memo(islice(self._memo.items(), WORDS_KEPT * 3 // 4))
-        return ids
+        regular = list(map(self._regular, texts))
+        split = (f"\n{t}".replace("\n", " \n").split(" ")[1:] for t, r in zip(texts, regular) if r)
+        known = iter(self._memo.look_up(split))
+        return [next(known)[self._line_end :] if r else self._encode(t) for t, r in zip(texts, regular)]
 
 
 @lru_cache(maxsize=1)
