@@ -265,7 +265,7 @@ def station_state_at(
     """
     t = _tables(spark, source_dir)
     if station_id is None or at is None:
-        r = t.silver.agg(F.min("station_id").alias("s"), F.max("captured_at").alias("a")).first()
+        r = t.raw.agg(F.min("station_id").alias("s"), F.max("captured_at").alias("a")).first()
         station_id = station_id if station_id is not None else r["s"]
         at = at if at is not None else r["a"]
     if station_id is None or at is None:
@@ -274,7 +274,20 @@ def station_state_at(
 
 
 def system_fullness(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    return serving.system_fullness(_tables(spark, source_dir).hourly, at)
+    """Fill rate by region for the hour that starts ``at``; by default the newest hour.
+
+    Only that hour's raw rows are read past the scan: deduplication and facts
+    never cross capture times.
+    """
+    t = _tables(spark, source_dir)
+    if at is None:
+        newest = t.raw.agg(F.unix_micros(F.date_trunc("hour", F.max("captured_at"))).alias("m")).first()["m"]
+        if newest is None:
+            return serving.system_fullness(t.hourly)
+        at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
+    start, end = (F.lit(x).cast("timestamp") for x in (at, at + dt.timedelta(hours=1)))
+    t.raw = t.raw.where((F.col("captured_at") >= start) & (F.col("captured_at") < end))
+    return serving.system_fullness(t.hourly, at)
 
 
 # ------------------------------------------------------- landing and feeds
@@ -310,7 +323,7 @@ def landing_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from dockflow.sources.landing import landing_record_counts as counts
 
     use_utc(spark)
-    return counts(_documents(spark, source_dir))
+    return counts(src.feed_records(spark, source_dir))
 
 
 def _land_status(spark: SparkSession, source_dir: str, workspace: str) -> str:

@@ -102,8 +102,8 @@ def silver_station_status(raw: DataFrame, date_clustered: bool = False) -> DataF
     (schema evolution) are carried through after the standard columns.
 
     With ``date_clustered``, the rows are range-partitioned once on the
-    table's time partitions and capture time, and carry those partition
-    columns: the deduplication window then needs no shuffle of its own (a key
+    table's time partitions, capture time and station (so a capture of a large
+    fleet can be split), and carry those partition columns: the deduplication window then needs no shuffle of its own (a key
     never spans two ranges) and its output is already ordered for the
     partitioned, time-sorted write, so building the table costs one shuffle
     and one sort.
@@ -113,7 +113,7 @@ def silver_station_status(raw: DataFrame, date_clustered: bool = False) -> DataF
     from dockflow.sources.sinks import time_partitions, with_time_partitions
 
     parts = list(time_partitions(raw.sparkSession))
-    ranged = with_time_partitions(raw, "captured_at", parts).repartitionByRange(*parts, "captured_at")
+    ranged = with_time_partitions(raw, "captured_at", parts).repartitionByRange(*parts, "captured_at", "station_id")
     keys = [*parts, "captured_at", "station_id"]
     return type_status(dedup_latest(ranged, keys, "_ingested_at", TIE_BREAKS))
 

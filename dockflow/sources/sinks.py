@@ -78,12 +78,12 @@ def replace_table(
     only the (usually already satisfied) sort remains.
     """
     obs = Observation("written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if cluster_by:
         if not clustered:
-            out = out.repartitionByRange(*cluster_by)
-        out = out.sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("overwrite")
+            df = df.repartitionByRange(*cluster_by)
+        df = df.sortWithinPartitions(*cluster_by)
+    # Counted behind the range shuffle, whose sampling reads its input once more.
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -177,7 +177,7 @@ def upsert(
     kept = existing.join(staged, null_safe_condition(existing, staged, keys), "left_anti")
     merged = evolve_schema(kept, staged.select(*staged.columns)).checkpoint(eager=True)
     (
-        merged.repartitionByRange(*parts, ts)
+        merged.repartitionByRange(*parts, ts, *[k for k in keys if k != ts])
         .sortWithinPartitions(*parts, ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -166,3 +166,11 @@ def test_landed_documents_read_back_as_nested_captures(spark):
     records = explode_records(captures, "stations")
     assert records.count() == 5
     assert records.where("record.station_id = 's1'").count() == 3
+
+
+def test_a_record_field_may_be_named_like_the_file_path(spark):
+    # A made-up document whose record has a field of that name.
+    text = '{"captured_at": "2026-03-31T10:00:00Z", "payload": {"data": {"stations": [{"station_id": "s", "_file_path": 1}]}}}'
+    docs = spark.createDataFrame([(text, "file:/landing/a.json")], "value string, _source_file string")
+    rescued = json.loads(parse_status_documents(docs).first()["_rescued_data"])
+    assert rescued == {"_file_path": "file:/landing/a.json", "_record_file_path": 1}

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 import duckdb
 import pandas as pd
 
-from dockflow.plans.refresh import incremental_refresh, read_keyed, replay_incremental_schedule
+from dockflow.plans.refresh import incremental_refresh, lookback_cutoff, read_keyed, replay_incremental_schedule
 from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
+from dockflow.sources import sinks
 from dockflow.sources import tables as src
 from dockflow.sources.tables import RAW_STATUS_SCHEMA
 from tests.conftest import data_dir
@@ -149,3 +151,27 @@ def test_hourly_layout_upserts_only_touched_hours(spark):
         assert snapshot(spark, path) == once
     finally:
         spark.conf.set(sinks.GRANULARITY_CONF, previous)
+
+
+def test_cutoff_does_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    target = spark.sql("SELECT timestamp'2026-03-05 12:00:00Z' AS captured_at")
+    for zone in ("Asia/Tokyo", "America/New_York", "UTC"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert lookback_cutoff(target) == dt.datetime(2026, 3, 5, 9, tzinfo=dt.timezone.utc)
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_run_after_an_empty_first_run_builds_everything(spark, tmp_path):
+    source = spark.sql("SELECT 's' AS station_id, timestamp'2026-03-05 12:00:00Z' AS captured_at, 1 AS bikes")
+    path = str(tmp_path / "target")
+    assert incremental_refresh(spark, source.where("false"), path, lambda d: d) == 0
+    assert incremental_refresh(spark, source, path, lambda d: d) == 1
+    assert sinks.read_table(spark, path).count() == 1
+
+
+def test_reported_rows_are_the_stored_rows(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "timestamp'2026-03-05 12:00:00Z' + make_dt_interval(0, 0, 0, id) AS captured_at")
+    for name, cluster in (("plain", ()), ("clustered", ("captured_at",))):
+        assert sinks.replace_table(rows, str(tmp_path / name), cluster_by=cluster) == 1000
