@@ -16,15 +16,17 @@ groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import majority_bits, plain_words, run_hashes, settled, slices, texts, word_hashes
+from dockflow.llm.common import majority_bits, mixed, plain_words, settled, slices, texts, word_hashes
 from dockflow.llm.components import connected_components
+from dockflow.operators.joins import maybe_broadcast
 
 # Lines that agree on a choice of blocks by chance, on average, before more blocks are used.
 CHANCE_MATCHES = 64
@@ -40,17 +42,20 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, line, hashes = [], [], []
+                row, line, lines = [], [], []
                 for i, text in enumerate(texts(part, "text")):
                     for j, words in enumerate(map(plain_words, text.split("\n"))):
                         if len(words) >= least_words:
                             row.append(i)
                             line.append(j)
-                            hashes.append(word_hashes(words))
+                            lines.append(words)
                 if row:
-                    sizes = np.array([len(h) for h in hashes])
-                    keys = np.array([run_hashes(h, len(h))[0] for h in hashes], np.uint64)
-                    prints = majority_bits(np.concatenate(hashes), np.cumsum(sizes) - sizes)
+                    sizes = np.array([len(words) for words in lines])
+                    starts = np.cumsum(sizes) - sizes
+                    hashes = word_hashes(list(chain.from_iterable(lines)))
+                    place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
+                    keys = np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), starts)
+                    prints = majority_bits(hashes, starts)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), *(pa.array(x.view(np.int64)) for x in (keys, prints))],
                         ["id", "line", "key", "print"],
@@ -68,12 +73,12 @@ def _blocks_for(count: int, distance: int) -> int:
 
 
 def block_keys(fingerprint: str, blocks: int, distance: int) -> Column:
-    """An array with the fingerprint's bits outside of each choice of ``distance`` blocks."""
+    """An array with a hash of the fingerprint's bits outside of each choice of ``distance`` blocks."""
     edges = [64 * b // blocks for b in range(blocks + 1)]
     masks = [sum(((1 << edges[b + 1]) - (1 << edges[b])) for b in kept) for kept in combinations(range(blocks), blocks - distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     return F.array(*[
-        F.struct(F.lit(i).alias("choice"), F.col(fingerprint).bitwiseAND(F.lit(m).cast("long")).alias("bits")) for i, m in enumerate(signed)
+        F.xxhash64(F.lit(i), F.col(fingerprint).bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(signed)
     ])
 
 
@@ -81,32 +86,37 @@ def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -
     """Those of the pairs (a, b) of line keys whose words have an edit similarity of ``least``."""
     pairs = settled(pairs)
     used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = lines.join(used, "key").select("first.id", "first.line", "key")
+    places = maybe_broadcast(settled(lines.join(used, "key").select("first.id", "first.line", "key")))
     words = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-\x7f&&[^a-z0-9]]+", " "))
     found = docs.join(places, "id").select("key", F.get(F.split("text", "\n", -1), F.col("line")).alias("text"))
     found = settled(found.select("key", words.alias("words")).dropDuplicates(["key"]))
     both = pairs.join(found.select(F.col("key").alias("a"), F.col("words").alias("left")), "a").join(
         found.select(F.col("key").alias("b"), F.col("words").alias("right")), "b"
     )
-    edits = F.expr(f"levenshtein(left, right, cast(floor((1 - {least}D) * greatest(length(left), length(right))) as int))")
-    return both.where(edits >= 0).select("a", "b")
+    # Most similar lines differ in little, and a narrow search is fast, so wider ones only follow where it fails.
+    most = round(1 - least, 6)
+    within = [
+        F.expr(f"levenshtein(left, right, cast(floor({share}D * greatest(length(left), length(right))) as int)) >= 0")
+        for share in sorted({min(most, 0.02), min(most, 0.06), most})
+    ]
+    return both.where(reduce(lambda found, wider: F.when(found, True).otherwise(wider), within)).select("a", "b")
 
 
 def line_links(lines: DataFrame, docs: DataFrame, distance: int, least: float) -> DataFrame:
     """Links (a, b) between similar distinct lines (key, print, first, count)."""
     blocks = _blocks_for(lines.count(), distance)
     spread = lines.select("key", "print", "count", F.explode(block_keys("print", blocks, distance)).alias("block"))
-    heads = spread.groupBy("block").agg(
-        F.max(F.struct("count", "key", "print")).alias("head"), F.count("*").alias("members")
-    ).where("members > 1").select("block", F.col("head.key").alias("head"), F.col("head.print").alias("head_print"))
-    members = spread.drop("count").join(heads, "block")
+    # The most frequent line of each block; all that follows keeps the partitioning by block.
+    head = F.max(F.struct("count", "key", "print")).over(Window.partitionBy("block"))
+    members = spread.withColumn("top", head).where(F.col("key") != F.col("top.key")).select(
+        "block", "key", "print", F.col("top.key").alias("head"), F.col("top.print").alias("head_print")
+    )
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("head_print"))) <= distance
     starred = settled(similar(
-        members.where(near & (F.col("key") != F.col("head"))).select(F.col("key").alias("a"), F.col("head").alias("b")).distinct(),
-        lines, docs, least,
+        members.where(near).select(F.col("key").alias("a"), F.col("head").alias("b")).distinct(), lines, docs, least
     ))
-    alone = members.where(F.col("key") != F.col("head")).join(
-        starred, (F.col("key") == F.col("a")) & (F.col("head") == F.col("b")), "left_anti"
+    alone = members.join(
+        maybe_broadcast(starred), (F.col("key") == F.col("a")) & (F.col("head") == F.col("b")), "left_anti"
     ).select("block", F.col("key").alias("a"), F.col("print").alias("a_print"))
     others = spread.select("block", F.col("key").alias("b"), F.col("print").alias("b_print"))
     rest = alone.join(others, "block").where("a <> b").where(
