@@ -9,8 +9,8 @@ lines form a group.
 
 Many variants of one line would make as many pairs as their square. So the
 lines that share some blocks are first compared with the most frequent of them,
-and only those that it does not link are compared with all. This gives the same
-groups.
+and only those that no link has put into its group are compared with all. This
+gives the same groups.
 """
 
 from __future__ import annotations
@@ -30,12 +30,16 @@ from dockflow.operators.joins import maybe_broadcast
 
 # Lines that agree on a choice of blocks by chance, on average, before more blocks are used.
 CHANCE_MATCHES = 64
+# Bits that may differ between the word order prints of two similar lines. Unrelated lines differ in 32 of 64.
+ORDER_DISTANCE = 24
 
 
 def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, line, key, print) for the lines of (id, text) with enough words.
+    """(id, line, key, print, order_print) for the lines of (id, text) with enough words.
 
     ``line`` counts from 0, ``key`` identifies the words, ``print`` is their SimHash.
+    ``order_print`` is that of each word with the one before it. It tells apart unrelated
+    lines whose words' SimHash is alike because the same few common words prevail in both.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -56,12 +60,15 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
                     place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
                     keys = np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), starts)
                     prints = majority_bits(hashes, starts)
+                    before = np.roll(hashes, 1)
+                    before[starts] = 0
+                    orders = majority_bits(mixed(hashes + before * np.uint64(3)), starts)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), *(pa.array(x.view(np.int64)) for x in (keys, prints))],
-                        ["id", "line", "key", "print"],
+                        [part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), *(pa.array(x.view(np.int64)) for x in (keys, prints, orders))],
+                        ["id", "line", "key", "print", "order_print"],
                     )
 
-    return docs.mapInArrow(run, f"id {kind}, line int, key long, print long")
+    return docs.mapInArrow(run, f"id {kind}, line int, key long, print long, order_print long")
 
 
 def _blocks_for(count: int, distance: int) -> int:
@@ -88,7 +95,8 @@ def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -
     used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     places = maybe_broadcast(settled(lines.join(used, "key").select("first.id", "first.line", "key")))
     words = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-\x7f&&[^a-z0-9]]+", " "))
-    found = docs.join(places, "id").select("key", F.get(F.split("text", "\n", -1), F.col("line")).alias("text"))
+    holding = docs.join(places, "id", "left_semi")
+    found = holding.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).join(places, ["id", "line"])
     found = settled(found.select("key", words.alias("words")).dropDuplicates(["key"]))
     both = pairs.join(found.select(F.col("key").alias("a"), F.col("words").alias("left")), "a").join(
         found.select(F.col("key").alias("b"), F.col("words").alias("right")), "b"
@@ -97,33 +105,59 @@ def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -
     most = round(1 - least, 6)
     within = [
         F.expr(f"levenshtein(left, right, cast(floor({share}D * greatest(length(left), length(right))) as int)) >= 0")
-        for share in sorted({min(most, 0.02), min(most, 0.06), most})
+        for share in sorted({min(most, x) for x in (0.002, 0.01, 0.05, 1)})
     ]
     return both.where(reduce(lambda found, wider: F.when(found, True).otherwise(wider), within)).select("a", "b")
 
 
+def _near(a: str, b: str, distance: int) -> Column:
+    """Whether the fingerprints in the structs ``a`` and ``b`` are close enough for a comparison."""
+    differing = lambda name: F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    return (differing("print") <= distance) & (differing("order_print") <= ORDER_DISTANCE)
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds ``a_group`` and ``b_group``, the components of the keys ``a`` and ``b`` (a key without links is its own)."""
+    groups = maybe_broadcast(groups)
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        pairs = pairs.join(of_end, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    return pairs
+
+
 def line_links(lines: DataFrame, docs: DataFrame, distance: int, least: float) -> DataFrame:
-    """Links (a, b) between similar distinct lines (key, print, first, count)."""
+    """Links (a, b) that connect all similar distinct lines (key, print, order_print, first, count).
+
+    Pairs that earlier links already put into one group are not compared.
+    """
     blocks = _blocks_for(lines.count(), distance)
-    spread = lines.select("key", "print", "count", F.explode(block_keys("print", blocks, distance)).alias("block"))
-    # The most frequent line of each block; all that follows keeps the partitioning by block.
-    head = F.max(F.struct("count", "key", "print")).over(Window.partitionBy("block"))
-    members = spread.withColumn("top", head).where(F.col("key") != F.col("top.key")).select(
-        "block", "key", "print", F.col("top.key").alias("head"), F.col("top.print").alias("head_print")
-    )
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("head_print"))) <= distance
-    starred = settled(similar(
-        members.where(near).select(F.col("key").alias("a"), F.col("head").alias("b")).distinct(), lines, docs, least
-    ))
-    alone = members.join(
-        maybe_broadcast(starred), (F.col("key") == F.col("a")) & (F.col("head") == F.col("b")), "left_anti"
-    ).select("block", F.col("key").alias("a"), F.col("print").alias("a_print"))
-    others = spread.select("block", F.col("key").alias("b"), F.col("print").alias("b_print"))
-    rest = alone.join(others, "block").where("a <> b").where(
-        F.bit_count(F.col("a_print").bitwiseXOR(F.col("b_print"))) <= distance
+    of_block = Window.partitionBy("block")
+    # ``a`` is a line of the block and ``b`` the most frequent one.
+    shared = settled(
+        lines.select(F.struct("count", "key", "print", "order_print").alias("line"), F.explode(block_keys("print", blocks, distance)).alias("block"))
+        .withColumn("head", F.max("line").over(of_block))
+        .withColumn("size", F.count("*").over(of_block))
+        .where("size > 1")
+        .select(
+            "block", F.col("line.key").alias("a"), "line.print", "line.order_print", F.col("head.key").alias("b"),
+            F.when(_near("line", "head", distance), F.col("head.count")).alias("near_count"),
+        )
     )
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return starred.unionByName(similar(rest, lines, docs, least))
+    heads = shared.where("a <> b and near_count is not null").select("a", "b", "near_count").distinct()
+    heads = settled(heads.withColumn("best", F.max(F.struct("near_count", "b")).over(Window.partitionBy("a"))))
+    # One frequent line for each line first: this links most of a large group.
+    links = settled(similar(heads.where("b = best.b").select("a", "b"), lines, docs, least))
+    others = _with_groups(heads.where("b <> best.b").select("a", "b"), settled(connected_components(links)))
+    links = settled(links.unionByName(similar(others.where("a_group <> b_group").select("a", "b"), lines, docs, least)))
+    grouped = _with_groups(shared, settled(connected_components(links)))
+    line = F.struct(F.col("a").alias("key"), "print", "order_print", F.col("a_group").alias("group"))
+    alone = grouped.where("a_group <> b_group").select("block", line.alias("one"))
+    rest = alone.join(grouped.select("block", line.alias("other")), "block").where("one.group <> other.group")
+    rest = rest.where(_near("one", "other", distance)).select(
+        F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")
+    ).distinct()
+    tried = heads.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return links.unionByName(similar(rest.join(tried, ["a", "b"], "left_anti"), lines, docs, least))
 
 
 def repeated_lines(
@@ -138,7 +172,7 @@ def repeated_lines(
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = settled(line_marks(source, least_words))
     lines = settled(marks.groupBy("key").agg(
-        F.min("print").alias("print"), F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
+        F.min("print").alias("print"), F.min("order_print").alias("order_print"), F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
     ))
     groups = connected_components(line_links(lines, source, distance, least))
     grouped = lines.join(groups, lines.key == groups.node, "left").withColumn("group", F.coalesce("component", "key"))
