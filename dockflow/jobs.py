@@ -577,3 +577,37 @@ def station_outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     from dockflow.plans.trends import outage_episodes
 
     return outage_episodes(_tables(spark, source_dir).facts)
+
+
+def station_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listing, delisting and changed value of the station catalog."""
+    from dockflow.plans.change_log import station_change_log as change_log
+
+    return change_log(_tables(spark, source_dir).history)
+
+
+# --------------------------------------------------------------- operations
+
+
+def redistribution_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour of the day, every station that runs empty and the nearest one that runs full."""
+    from dockflow.plans.redistribution import redistribution_pairs as pairs
+    from dockflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    t = _tables(spark, source_dir)
+    return pairs(t.facts, t.dim_station)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the marts once, then write the dashboard's datasets from the stored tables.
+
+    ``root`` keeps both from run to run; by default it is a fresh folder.
+    """
+    from dockflow.plans.dashboard import write_datasets
+
+    root = root or new_workspace(spark, "dashboard")
+    stored = build.materialize(
+        _tables(spark, source_dir), f"{root}/marts", ("agg_system_hourly", "mart_station_health", "dim_region")
+    )
+    return write_datasets(spark, stored, f"{root}/datasets")
