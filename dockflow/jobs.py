@@ -208,11 +208,11 @@ def unique_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accepted_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.accepted_value_checks(_written(spark, source_dir, "checks", build.BUILT_TABLES))
+    return quality.accepted_value_checks(_written(spark, source_dir, "checks", ("silver_station_events", "mart_station_health")))
 
 
 def gold_range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.gold_range_checks(_written(spark, source_dir, "checks", build.BUILT_TABLES))
+    return quality.gold_range_checks(_written(spark, source_dir, "checks", ("fct_station_availability", "agg_system_hourly")))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
