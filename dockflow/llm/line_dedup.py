@@ -1,11 +1,14 @@
 """Removes lines that repeat, exactly or nearly, keeping one occurrence of each group.
 
 Lines are compared by their lower-case words without punctuation. Equal lines
-collapse to one first. The SimHash fingerprints of the distinct lines are cut
-into blocks. Two fingerprints within the allowed distance agree on all blocks
-but at most that many, so joins on every choice of the other blocks find all
-such pairs. An edit similarity of the words' text confirms a pair, and linked
-lines form a group.
+collapse to one first. Each distinct line is dealt to blocks by the smallest
+hashes of its runs of words, under several hash functions: the more runs two
+lines share, the surer they meet in a block. SimHash fingerprints tell unrelated
+lines of a block apart, an edit similarity of the words' text confirms a pair,
+and linked lines form a group.
+
+Fingerprints alone would miss most pairs: an edit similarity of 0.8 leaves up to
+some 20 of 64 bits different, too many for an index over parts of the fingerprint.
 
 Many variants of one line would make as many pairs as their square. So the
 lines that share some blocks are first compared with the most frequent of them,
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, combinations
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +31,51 @@ from dockflow.llm.common import majority_bits, mixed, plain_words, settled, slic
 from dockflow.llm.components import connected_components
 from dockflow.operators.joins import maybe_broadcast
 
-# Lines that agree on a choice of blocks by chance, on average, before more blocks are used.
-CHANCE_MATCHES = 64
-# Bits that may differ between the word order prints of two similar lines. Unrelated lines differ in 32 of 64.
-ORDER_DISTANCE = 24
+# Smallest hashes taken of each line's runs of three words.
+LONG_RUNS = 8
+# Lines of fewer words share few runs of three after an edit; they add smallest hashes of runs of two.
+SHORT_LINE = 16
+SHORT_RUNS = 16
+# Bits that may differ between the fingerprints of two similar lines. Unrelated lines differ in 32 of 64.
+DISTANCE = 26
+
+
+def run_minima(hashes: np.ndarray, sizes: np.ndarray, length: int, count: int) -> np.ndarray:
+    """For each line of hashed words, the smallest hash of its runs of ``length`` words under ``count`` hash functions.
+
+    ``sizes`` holds the number of words of every line. Returns an array of shape (lines, count).
+    """
+    ends = np.cumsum(sizes)
+    crossing = np.repeat(ends, sizes) - np.arange(len(hashes)) < length
+    runs = np.full(len(hashes), length, np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -i)
+    found = np.empty((len(sizes), count), np.uint64)
+    for i in range(count if len(sizes) else 0):
+        own = mixed(runs + np.uint64(i * 0xD1342543DE82EF95 % 2**64))
+        own[crossing] = np.iinfo(np.uint64).max
+        found[:, i] = np.minimum.reduceat(own, ends - sizes)
+    return found
+
+
+def line_blocks(hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """The blocks of each line of hashed words."""
+    short = sizes < SHORT_LINE
+    blocks = np.zeros((len(sizes), LONG_RUNS + SHORT_RUNS), np.uint64)
+    blocks[:, :LONG_RUNS] = run_minima(hashes, sizes, 3, LONG_RUNS)
+    blocks[short, LONG_RUNS:] = run_minima(hashes[np.repeat(short, sizes)], sizes[short], 2, SHORT_RUNS)
+    used = np.ones(blocks.shape, bool)
+    used[~short, LONG_RUNS:] = False
+    ends = np.cumsum(used.sum(1))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(blocks[used].view(np.int64)))
 
 
 def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, line, key, print, order_print) for the lines of (id, text) with enough words.
+    """(id, line, key, size, print, blocks) for the lines of (id, text) with enough words.
 
-    ``line`` counts from 0, ``key`` identifies the words, ``print`` is their SimHash.
-    ``order_print`` is that of each word with the one before it. It tells apart unrelated
-    lines whose words' SimHash is alike because the same few common words prevail in both.
+    ``line`` counts from 0, ``key`` identifies the words and ``size`` is their number. ``print``
+    is the SimHash of each word with the one before it: that of single words is alike in
+    unrelated lines where the same few common words prevail.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -59,34 +95,18 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
                     hashes = word_hashes(list(chain.from_iterable(lines)))
                     place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
                     keys = np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), starts)
-                    prints = majority_bits(hashes, starts)
                     before = np.roll(hashes, 1)
                     before[starts] = 0
-                    orders = majority_bits(mixed(hashes + before * np.uint64(3)), starts)
+                    prints = majority_bits(mixed(hashes + before * np.uint64(3)), starts)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), *(pa.array(x.view(np.int64)) for x in (keys, prints, orders))],
-                        ["id", "line", "key", "print", "order_print"],
+                        [
+                            part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), pa.array(keys.view(np.int64)),
+                            pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)), line_blocks(hashes, sizes),
+                        ],
+                        ["id", "line", "key", "size", "print", "blocks"],
                     )
 
-    return docs.mapInArrow(run, f"id {kind}, line int, key long, print long, order_print long")
-
-
-def _blocks_for(count: int, distance: int) -> int:
-    """Fewest blocks for which few fingerprints agree by chance on all but ``distance`` of them."""
-    blocks = distance + 1
-    while blocks < 2 * distance + 4 and count > CHANCE_MATCHES * 2 ** (64 * (blocks - distance) // blocks):
-        blocks += 1
-    return blocks
-
-
-def block_keys(fingerprint: str, blocks: int, distance: int) -> Column:
-    """An array with a hash of the fingerprint's bits outside of each choice of ``distance`` blocks."""
-    edges = [64 * b // blocks for b in range(blocks + 1)]
-    masks = [sum(((1 << edges[b + 1]) - (1 << edges[b])) for b in kept) for kept in combinations(range(blocks), blocks - distance)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*[
-        F.xxhash64(F.lit(i), F.col(fingerprint).bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(signed)
-    ])
+    return docs.mapInArrow(run, f"id {kind}, line int, key long, size int, print long, blocks array<long>")
 
 
 def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -111,9 +131,9 @@ def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -
 
 
 def _near(a: str, b: str, distance: int) -> Column:
-    """Whether the fingerprints in the structs ``a`` and ``b`` are close enough for a comparison."""
-    differing = lambda name: F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
-    return (differing("print") <= distance) & (differing("order_print") <= ORDER_DISTANCE)
+    """Whether the lines in the structs ``a`` and ``b`` may be similar. Short ones are always compared: it costs little."""
+    differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
+    return (F.least(f"{a}.size", f"{b}.size") < SHORT_LINE) | (differing <= distance)
 
 
 def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -126,20 +146,19 @@ def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def line_links(lines: DataFrame, docs: DataFrame, distance: int, least: float) -> DataFrame:
-    """Links (a, b) that connect all similar distinct lines (key, print, order_print, first, count).
+    """Links (a, b) that connect all similar distinct lines (key, size, print, blocks, first, count).
 
     Pairs that earlier links already put into one group are not compared.
     """
-    blocks = _blocks_for(lines.count(), distance)
     of_block = Window.partitionBy("block")
     # ``a`` is a line of the block and ``b`` the most frequent one.
     shared = settled(
-        lines.select(F.struct("count", "key", "print", "order_print").alias("line"), F.explode(block_keys("print", blocks, distance)).alias("block"))
+        lines.select(F.struct("count", "key", "size", "print").alias("line"), F.explode("blocks").alias("block"))
         .withColumn("head", F.max("line").over(of_block))
         .withColumn("size", F.count("*").over(of_block))
         .where("size > 1")
         .select(
-            "block", F.col("line.key").alias("a"), "line.print", "line.order_print", F.col("head.key").alias("b"),
+            "block", F.col("line.key").alias("a"), "line.size", "line.print", F.col("head.key").alias("b"),
             F.when(_near("line", "head", distance), F.col("head.count")).alias("near_count"),
         )
     )
@@ -150,7 +169,7 @@ def line_links(lines: DataFrame, docs: DataFrame, distance: int, least: float) -
     others = _with_groups(heads.where("b <> best.b").select("a", "b"), settled(connected_components(links)))
     links = settled(links.unionByName(similar(others.where("a_group <> b_group").select("a", "b"), lines, docs, least)))
     grouped = _with_groups(shared, settled(connected_components(links)))
-    line = F.struct(F.col("a").alias("key"), "print", "order_print", F.col("a_group").alias("group"))
+    line = F.struct(F.col("a").alias("key"), "size", "print", F.col("a_group").alias("group"))
     alone = grouped.where("a_group <> b_group").select("block", line.alias("one"))
     rest = alone.join(grouped.select("block", line.alias("other")), "block").where("one.group <> other.group")
     rest = rest.where(_near("one", "other", distance)).select(
@@ -165,14 +184,14 @@ def repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_words: int = 5,
-    distance: int = 3,
+    distance: int = DISTANCE,
     least: float = 0.8,
 ) -> DataFrame:
     """(id, lines): for each document with repeated lines, the numbers of those to remove."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = settled(line_marks(source, least_words))
     lines = settled(marks.groupBy("key").agg(
-        F.min("print").alias("print"), F.min("order_print").alias("order_print"), F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
+        *[F.min(c).alias(c) for c in ("size", "print", "blocks")], F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
     ))
     groups = connected_components(line_links(lines, source, distance, least))
     grouped = lines.join(groups, lines.key == groups.node, "left").withColumn("group", F.coalesce("component", "key"))

@@ -168,10 +168,20 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
     near = line.replace(line.split()[30], line.split()[30] + "s", 1)
     rows = [(1, f"{line}\nshort one"), (2, f"{other}\n{line.upper()}!\nshort one"), (3, near), (4, None), (5, ""), (6, other), (None, "x")]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(
-        spark.createDataFrame(rows, "doc_id long, text string"), distance=7).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (f"{line}\nshort one", 0), 2: (f"{other}\nshort one", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), None: ("x", 0)}
 
 
+def test_lines_with_one_word_replaced_are_near_copies(spark):
+    rows = []
+    for i in range(90):
+        words = sentence(2000 + i, (7, 27, 60)[i % 3]).split()
+        # The replaced word is short, so that the edit similarity stays above 0.8 in a line of seven words.
+        rows += [(2 * i, " ".join([*words[:3], "ba", *words[4:]])), (2 * i + 1, " ".join([*words[:3], "du", *words[4:]]))]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("removed_lines = 1").collect()} == {2 * i + 1 for i in range(90)}
+
+
 def test_benchmark_items_are_found_also_when_edited(spark):
     item, other = sentence(21, 60), sentence(22, 40)
     edited = item.split()
