@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -86,6 +87,21 @@ def plain_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(_BLANKED).split()
 
 
+# Characters of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Japanese, Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+# Their punctuation.
+WIDE_MARKS = re.compile("[\u3001-\u3003\u3008-\u3020\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def word_units(text: str) -> list[bytes]:
+    """The words of :func:`plain_words`, but each character of a script without spaces as a word of its own."""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+    return plain_words(text)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that each bit depends on all others (the SplitMix64 finish)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

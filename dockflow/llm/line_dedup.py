@@ -1,7 +1,8 @@
 """Removes lines that repeat, exactly or nearly, keeping one occurrence of each group.
 
 Lines are compared by their lower-case words without punctuation. Equal lines
-collapse to one first. Each distinct line is dealt to blocks by the smallest
+collapse to one first, however short. Each distinct line that is long enough for
+a comparison of near copies is dealt to blocks by the smallest
 hashes of its runs of words, under several hash functions: the more runs two
 lines share, the surer they meet in a block. SimHash fingerprints tell unrelated
 lines of a block apart, an edit similarity of the words' text confirms a pair,
@@ -27,15 +28,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import majority_bits, mixed, plain_words, settled, slices, texts, word_hashes
+from dockflow.llm.common import UNSPACED, majority_bits, mixed, settled, slices, texts, word_hashes, word_units
 from dockflow.llm.components import connected_components
 from dockflow.operators.joins import maybe_broadcast
 
-# Smallest hashes taken of each line's runs of three words.
-LONG_RUNS = 8
-# Lines of fewer words share few runs of three after an edit; they add smallest hashes of runs of two.
-SHORT_LINE = 16
-SHORT_RUNS = 16
+# Smallest hashes taken of the runs of three words, in lines of at least so many words.
+LONG_RUNS, LONG_LINE = 8, 12
+# Lines of fewer words share few runs of three after an edit; smallest hashes are taken of their runs of two.
+# Lines of a length between the two limits have both, so that similar lines always share a kind.
+SHORT_RUNS, SHORT_LINE = 12, 16
 # Bits that may differ between the fingerprints of two similar lines. Unrelated lines differ in 32 of 64.
 DISTANCE = 26
 
@@ -58,37 +59,42 @@ def run_minima(hashes: np.ndarray, sizes: np.ndarray, length: int, count: int) -
     return found
 
 
-def line_blocks(hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """The blocks of each line of hashed words."""
-    short = sizes < SHORT_LINE
+def line_blocks(hashes: np.ndarray, sizes: np.ndarray, compared: np.ndarray) -> pa.ListArray:
+    """The blocks of each line of hashed words; none for lines that are not ``compared`` with others."""
     blocks = np.zeros((len(sizes), LONG_RUNS + SHORT_RUNS), np.uint64)
-    blocks[:, :LONG_RUNS] = run_minima(hashes, sizes, 3, LONG_RUNS)
-    blocks[short, LONG_RUNS:] = run_minima(hashes[np.repeat(short, sizes)], sizes[short], 2, SHORT_RUNS)
-    used = np.ones(blocks.shape, bool)
-    used[~short, LONG_RUNS:] = False
+    used = np.zeros(blocks.shape, bool)
+    for chosen, length, columns in (
+        (compared & (sizes >= LONG_LINE), 3, slice(None, LONG_RUNS)), (compared & (sizes < SHORT_LINE), 2, slice(LONG_RUNS, None))
+    ):
+        used[chosen, columns] = True
+        blocks[chosen, columns] = run_minima(hashes[np.repeat(chosen, sizes)], sizes[chosen], length, used[:, columns].shape[1])
     ends = np.cumsum(used.sum(1))
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(blocks[used].view(np.int64)))
 
 
 def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, line, key, size, print, blocks) for the lines of (id, text) with enough words.
+    """(id, line, key, size, print, blocks) for the lines of (id, text) that have a word.
 
     ``line`` counts from 0, ``key`` identifies the words and ``size`` is their number. ``print``
     is the SimHash of each word with the one before it: that of single words is alike in
-    unrelated lines where the same few common words prevail.
+    unrelated lines where the same few common words prevail. Lines of fewer than ``least_words``
+    words have no blocks. In scripts without spaces two characters count as a word.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, line, lines = [], [], []
+                row, line, lines, compared = [], [], [], []
                 for i, text in enumerate(texts(part, "text")):
-                    for j, words in enumerate(map(plain_words, text.split("\n"))):
-                        if len(words) >= least_words:
+                    for j, own in enumerate(text.split("\n")):
+                        words = word_units(own)
+                        if words and any(map(str.isalnum, own)):
                             row.append(i)
                             line.append(j)
                             lines.append(words)
+                            unspaced = 0 if own.isascii() else len(UNSPACED.findall(own))
+                            compared.append(len(words) - unspaced / 2 >= least_words)
                 if row:
                     sizes = np.array([len(words) for words in lines])
                     starts = np.cumsum(sizes) - sizes
@@ -101,7 +107,7 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), pa.array(keys.view(np.int64)),
-                            pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)), line_blocks(hashes, sizes),
+                            pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)), line_blocks(hashes, sizes, np.array(compared)),
                         ],
                         ["id", "line", "key", "size", "print", "blocks"],
                     )
@@ -206,7 +212,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with repeated lines cut from its texts, and the column ``removed_lines`` with their number.
 
     The occurrence kept of each group is the one with the smallest id, then the
-    first in the text. Lines of fewer than ``least_words`` words always stay.
+    first in the text. Lines of fewer than ``least_words`` words only go as exact copies,
+    and lines without a letter or digit always stay.
     Settings are those of :func:`repeated_lines`. Null texts stay null. Rows that share an id
     count as one document and lose the same lines; rows without an id lose none.
     """

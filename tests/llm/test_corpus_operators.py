@@ -169,7 +169,7 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
     rows = [(1, f"{line}\nshort one"), (2, f"{other}\n{line.upper()}!\nshort one"), (3, near), (4, None), (5, ""), (6, other), (None, "x")]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: (f"{line}\nshort one", 0), 2: (f"{other}\nshort one", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), None: ("x", 0)}
+    assert found == {1: (f"{line}\nshort one", 0), 2: (other, 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), None: ("x", 0)}
 
 
 def test_lines_with_one_word_replaced_are_near_copies(spark):
@@ -182,6 +182,13 @@ def test_lines_with_one_word_replaced_are_near_copies(spark):
     assert {r.doc_id for r in found.where("removed_lines = 1").collect()} == {2 * i + 1 for i in range(90)}
 
 
+def test_short_lines_go_as_exact_copies_only(spark):
+    chinese = "今天下午我们一起去公园散步然后回家吃饭"
+    rows = [(1, "Read more\n---\n我喜欢苹果"), (2, "read more!\n---\n我喜欢香果"), (3, "Read mole"), (4, chinese), (5, chinese.replace("公园", "公司")), (6, "我喜欢苹果")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "---\n我喜欢香果", 3: "Read mole", 4: chinese, 5: "", 6: ""}
+
+
 def test_benchmark_items_are_found_also_when_edited(spark):
     item, other = sentence(21, 60), sentence(22, 40)
     edited = item.split()
