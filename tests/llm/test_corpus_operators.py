@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dockflow.llm import (
     chat_format, decontamination, lempel_ziv_dedup, line_dedup, occurrences, packing, quality_classifier, quality_rules,
     simhash_dedup, suffix_dedup, token_files, tokenize,
@@ -189,6 +190,14 @@ def test_short_lines_go_as_exact_copies_only(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "---\n我喜欢香果", 3: "Read mole", 4: chinese, 5: "", 6: ""}
 
 
+def test_documents_of_any_script_stay_after_a_cut(spark):
+    repeated = "Подробнее читайте на нашем сайте"
+    rows = [(1, repeated, 32), (2, f"{repeated}\nСегодня хорошая погода", 55), (3, f"{repeated}\n今天天气很好", 39), (4, f"{repeated}\n—", 34)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {1: repeated, 2: "Сегодня хорошая погода", 3: "今天天气很好"}
+
+
 def test_benchmark_items_are_found_also_when_edited(spark):
     item, other = sentence(21, 60), sentence(22, 40)
     edited = item.split()
