@@ -7,6 +7,9 @@ distance: that many differing bits leave at least one byte with at most one
 wrong bit. A weighted Jaccard similarity of word shingles then decides, so no
 document goes for a fingerprint alone.
 
+An item too short for a shingle is looked up among the document's runs of as
+many words as it has. In scripts without spaces each character counts as a word.
+
 Windows without a single shingle of any item have similarity zero; they are
 passed over before fingerprinting, which loses nothing.
 
@@ -25,18 +28,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import majority_bits, plain_words, run_hashes, word_hashes
+from dockflow.llm.common import majority_bits, run_hashes, word_hashes, word_units
 
 DISTANCE = 15  # at most 15: then one of eight bytes has at most one wrong bit
 BLOCK_BYTES = 8 << 20  # benchmark text that one pass holds in memory
 ONE_WRONG = np.array([[v ^ m for m in (0, *(1 << i for i in range(8)))] for v in range(256)])
 
 
-def shingles(text: str, words: int) -> np.ndarray:
-    """Hashes of all runs of ``words`` lower-case words (of all words, if there are fewer)."""
-    return run_hashes(word_hashes(plain_words(text)), words)
-
-
 def weighted_similarity(a: Counter, b: Counter) -> float:
     """Shared shingles over all shingles, repeats counted."""
     shared = (a & b).total()
@@ -47,7 +45,15 @@ class Items:
     """One block of benchmark items, indexed by shingle and by fingerprint bytes."""
 
     def __init__(self, items: list[tuple[int, str]], words: int) -> None:
-        hashed = [(i, h) for i, text in items if len(h := shingles(text, words))]
+        hashed: list[tuple[int, np.ndarray]] = []
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # ids by word count and hash
+        for i, text in items:
+            own = word_hashes(word_units(text))
+            if len(own) >= words:
+                hashed.append((i, run_hashes(own, words)))
+            elif len(own):
+                self.short[len(own)][int(run_hashes(own, len(own))[0])].append(i)
+        self.short = {size: dict(ids) for size, ids in self.short.items()}
         self.words = words
         self.ids = [i for i, _ in hashed]
         self.counts = [Counter(h.tolist()) for _, h in hashed]
@@ -72,7 +78,15 @@ class Items:
 
     def matches(self, text: str, least: float, distance: int) -> list[int]:
         """Ids of the items that some window of the text resembles."""
-        hashes = shingles(text, self.words)
+        own = word_hashes(word_units(text))
+        short = [
+            i for size, ids in self.short.items() if len(own) >= size
+            for h in ids.keys() & set(run_hashes(own, size).tolist()) for i in ids[h]
+        ]
+        return sorted(short) + self._long_matches(run_hashes(own, self.words), least, distance)
+
+    def _long_matches(self, hashes: np.ndarray, least: float, distance: int) -> list[int]:
+        """Ids of the items with shingles that some window of the text's shingles resembles."""
         if not len(hashes) or not len(self.known):
             return []
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
@@ -126,8 +140,8 @@ def with_items(
 
     An item counts when a window of the text resembles it with a weighted
     similarity of at least ``least``. Words are compared in lower case without
-    punctuation. An item of fewer than ``words`` words is only found in texts as
-    short. Null or wordless texts and items never match. Every row of ``docs``
+    punctuation. An item of fewer than ``words`` words counts wherever a text has
+    all of them in a row. Null or wordless texts and items never match. Every row of ``docs``
     gives one row, and an empty benchmark matches nothing.
     """
     items = benchmark.select(F.col(item_col).cast("long"), F.col(text_col))

@@ -210,6 +210,13 @@ def test_benchmark_items_are_found_also_when_edited(spark):
     assert decontamination.with_items(docs, benchmark.limit(0)).where(F.size("items") > 0).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Name three primes"), (2, "水的沸点是多少度？"), (3, "你好吗？"), (4, "three primes name")], "item_id long, text string")
+    rows = [(1, f"{sentence(31, 20)} name three primes, {sentence(32, 20)}"), (2, "老师今天问我们：水的沸点是多少度。没有人知道答案"), (3, "他说你好吗，然后走了"), (4, "name three"), (5, "three primes")]
+    found = decontamination.with_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r.doc_id: r["items"] for r in found.collect()} == {1: [1], 2: [2], 3: [3], 4: [], 5: []}
+
+
 def test_classifier_learns_from_weak_labels(spark):
     """Accuracy on documents whose curated labels it does not see; made-up insults mark abuse."""
     rng, rows = random.Random(5), []
