@@ -32,7 +32,7 @@ SPEAKERS = {
     "user": ("user", "human", "customer", "client", "question", "q", "me", "prompt"),
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "model", "support"),
 }
-MARKER = re.compile(r"\s*[*#\[<|(]*\s*([^\W\d_]{1,20})(?:\s+\d+)?\s*[*\])|>]*\s*[:>]+[*\s]*", re.UNICODE)
+MARKER = re.compile(r"\s*[*#\[<|(]*\s*([^\W\d_]{1,20})(?:\s+\d+)?\s*[*\])|>]*\s*[:>]+\**\s?", re.UNICODE)
 MARKS = (*ROLES, "other", "none")
 # What a line shows, and how many values each trait has: marker, follows an empty line, question, length.
 TRAITS = {"mark": len(MARKS), "gap": 2, "question": 2, "length": 3}
@@ -74,19 +74,19 @@ def rough_counts() -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return first, step, [mark, gap, question, length]
 
 
-def read_lines(text: str) -> tuple[list[str], np.ndarray]:
-    """The non-empty lines without their markers, and each line's traits."""
-    lines, seen, gap = [], [], 0
+def read_lines(text: str) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """The non-empty lines without their markers, each after the empty lines before it, and each line's traits."""
+    lines, seen, blank = [], [], ""
     for line in text.split("\n"):
         if not line.strip():
-            gap = 1
+            blank += line + "\n"
             continue
         found = MARKER.match(line)
         name = found[1].lower() if found else ""
         mark = next((r for r, role in enumerate(ROLES) if name in SPEAKERS[role]), 3 if found else 4)
-        lines.append(line[found.end() :] if found and mark < 3 else line)
-        seen.append((mark, gap, int(line.rstrip().endswith("?")), min(len(line) // 120, 2)))
-        gap = 0
+        lines.append((blank, line[found.end() :] if found and mark < 3 else line))
+        seen.append((mark, int(blank != ""), int(line.rstrip().endswith("?")), min(len(line) // 120, 2)))
+        blank = ""
     return lines, np.array(seen, np.int64).reshape(-1, len(TRAITS))
 
 
@@ -139,15 +139,18 @@ def train(transcripts: DataFrame, rounds: int = 2) -> Model:
 
 
 def turns(model: Model, text: str) -> list[dict[str, str]]:
-    """The transcript's turns in order: role and text, markers removed."""
+    """The transcript's turns in order: role and text, markers removed.
+
+    A text keeps its indentation and the empty lines inside it; those between turns belong to none.
+    """
     lines, seen = read_lines(text)
     found: list[dict[str, str]] = []
-    for line, state in zip(lines, viterbi(model, seen).tolist() if lines else []):
+    for (blank, line), state in zip(lines, viterbi(model, seen).tolist() if lines else []):
         role = ROLES[state // 2]
         if state % 2 and found and found[-1]["role"] == role:
-            found[-1]["text"] += "\n" + line.strip()
+            found[-1]["text"] += "\n" + blank + line
         else:
-            found.append({"role": role, "text": line.strip()})
+            found.append({"role": role, "text": line})
     return found
 
 

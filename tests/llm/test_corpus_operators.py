@@ -255,6 +255,15 @@ def test_transcripts_get_their_speakers_back(spark):
     assert found[0].chat.count("<|user|>") == 2 and all(r.messages == [] and r.chat == "" for r in found if r.id > 1)
 
 
+def test_turns_keep_indentation_and_paragraphs(spark):
+    # Made-up chat turns.
+    code = "**Try** this:\ndef f(x):\n    y = x + 1\n\n    return y"
+    text = f"User: How do I add one?\n\nAssistant: {code}\n\nUser:     indented\n\nAssistant: Fine."
+    found = chat_format.chats(spark.createDataFrame([(1, text)] * 20, "id long, text string"), "id").first()
+    assert [m.text for m in found.messages] == ["How do I add one?", code, "    indented", "Fine."]
+    assert f"<|assistant|>\n{code}\n<|end|>" in found.chat
+
+
 def test_empty_tables_give_empty_results(spark, docs, vocabulary, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
