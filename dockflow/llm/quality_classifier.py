@@ -38,16 +38,27 @@ KEEP, REJECT = 1, 2  # 0: no vote
 FAULTS = ("junk", "abuse")
 
 
+_LETTERS = bytes(c for c in range(128) if chr(c).isalpha())
+_OTHERS = bytes(c for c in range(256) if c not in _LETTERS)
+
+
+def letter_counts(text: str) -> tuple[int, int]:
+    """Letters and capitals in the whole text; ASCII ones are counted as bytes, which is faster."""
+    data = text.encode("utf-8", "replace")
+    plain = data.translate(None, _OTHERS)
+    rest = "" if text.isascii() else data.translate(None, bytes(range(128))).decode()
+    return len(plain) + sum(map(str.isalpha, rest)), len(plain.translate(None, _LETTERS[26:])) + sum(map(str.isupper, rest))
+
+
 def shape(text: str) -> dict[str, float]:
     """Shares that tell running text from junk: symbols, table bars, capitals, repeated words."""
     words = text.split()
-    letters = sum(map(str.isalpha, text[:: max(1, len(text) // 2000)])) or 1
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2000)]))
+    letters, capitals = letter_counts(text)
     total = len(words) or 1
     return {
         "symbols": sum(map(text.count, "#*$%&<>")) / total,
         "bars": text.count("|") / total,
-        "capitals": capitals / letters,
+        "capitals": capitals / (letters or 1),
         "repeats": sum(a == b for a, b in zip(words, words[1:])) / total,
     }
 

@@ -235,6 +235,12 @@ def test_classifier_learns_from_weak_labels(spark):
     assert kept[900] and np.mean([kept[i] == (bool(good) and not toxic) for i, _, good, toxic in unseen]) > 0.95
 
 
+def test_capitals_are_counted_over_the_whole_text():
+    text = "aB" * 3000 + "ÉéЖ1 _" * 10
+    assert quality_classifier.letter_counts(text) == (6030, 3020)
+    assert quality_classifier.shape(text)["capitals"] == 3020 / 6030
+
+
 def test_quality_rules_count_and_reject_junk(spark):
     junk = " ".join(f"{w}~^ก" for w in sentence(7, 80).split())
     rows = [(i, sentence(100 + i, 90), "en") for i in range(60)] + [(60, junk, "en"), (61, "a b c " * 30, None), (62, None, None), (63, "x\nx\n#", "en")]
