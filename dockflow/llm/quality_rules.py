@@ -6,8 +6,8 @@ repeats few tokens. Three measures tell: characters per token, the share of
 byte tokens, and the entropy of the tokens. Each language, or each script where
 the language is not known, has its own bands, drawn from all its documents, and
 a document outside of any band is rejected. Short texts vary more and have
-less entropy, so a language has bands for each doubling of the word count, as
-soon as there are enough such documents.
+less entropy, so each doubling of the word count has bands of its own, blended
+with the language's: the more such documents there are, the more their own count.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import run_hashes, settled, slices, texts
@@ -29,7 +29,7 @@ from dockflow.llm.tokenize import WordMemo
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-BAND_ROWS = 40  # documents that a band of their own needs
+BAND_ROWS = 40  # documents with which a length counts as much as its whole language
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 # Letters that tell a script, and the script's name.
 SCRIPTS = {"latin": "a-zà-ɏ", "greek": "ͱ-Ͽ", "cyrillic": "Ѐ-ӿ", "arabic": "؀-ۿ", "han": "一-鿿"}
@@ -112,6 +112,12 @@ def measured(docs: DataFrame, model: Broadcast) -> DataFrame:
     return docs.select("id", "text", "group").mapInArrow(run, ", ".join(schema))
 
 
+def blended(own: Column, every: Column, seen: Column) -> Column:
+    """Numbers between those of the arrays ``own``, drawn from ``seen`` documents, and ``every``; halfway at ``BAND_ROWS``."""
+    share = seen / (seen + BAND_ROWS)
+    return F.coalesce(F.zip_with(own, every, lambda a, b: share * a + (1 - share) * b), every)
+
+
 def judged_by_rules(
     docs: DataFrame,
     model: Broadcast,
@@ -138,9 +144,10 @@ def judged_by_rules(
     middles = F.struct(*[F.percentile_approx(m, [0.35, 0.5, 0.65], 10_000).alias(m) for m in MEASURES])
     rows = rows.withColumn("size", F.floor(F.log2(F.col("n_words") + 1)))
     judged = rows.where("not base_failed")
-    by_size = judged.groupBy("group", "size").agg(middles.alias("own"), F.count("*").alias("seen")).where(F.col("seen") >= BAND_ROWS)
+    by_size = judged.groupBy("group", "size").agg(middles.alias("own"), F.count("*").alias("seen"))
     by_group = judged.groupBy("group").agg(middles.alias("all"))
-    rows = rows.join(by_size, ["group", "size"], "left").join(by_group, "group", "left").withColumn("band", F.coalesce("own", "all"))
+    rows = rows.join(by_size, ["group", "size"], "left").join(by_group, "group", "left")
+    rows = rows.withColumn("band", F.struct(*[blended(F.col(f"own.{m}"), F.col(f"all.{m}"), F.col("seen")).alias(m) for m in MEASURES]))
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"band.{m}")[i] for i in range(3))

@@ -251,6 +251,14 @@ def test_quality_rules_count_and_reject_junk(spark):
     assert tuple(found[62])[1:7] == (0, 0, 0, 0, 0, True) and tuple(found[63])[1:6] == (3, 3, 1, 1, 0)
 
 
+def test_bands_of_a_length_come_in_gradually(spark):
+    seen = [None, 1, 39, 40, 4000]
+    rows = spark.createDataFrame([(n, None if n is None else [0.0, 1.0], [1.0, 3.0]) for n in seen], "seen long, own array<double>, every array<double>")
+    found = {r.seen: r.band for r in rows.select("seen", quality_rules.blended(F.col("own"), F.col("every"), F.col("seen")).alias("band")).collect()}
+    assert found[None] == [1, 3] and found[40] == [0.5, 2]
+    assert found[1][0] > 0.95 and 0.5 < found[39][0] < 0.51 and found[4000][0] < 0.01
+
+
 def test_transcripts_get_their_speakers_back(spark):
     # Made-up chat turns; one speaker marker is missing.
     text = "User: How do I start?\n\nAssistant: Press the button.\nThen wait.\n\nAnd if it fails?\n\nAssistant: Call <|user|> support."
