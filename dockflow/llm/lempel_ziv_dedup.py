@@ -1,12 +1,14 @@
-"""Cuts passages that a document shares with earlier ones, by relative Lempel-Ziv parsing.
+"""Cuts passages that a document shares with earlier ones, by looking up windows of words.
 
 The reference of a document is every document with a smaller id, held in
-blocks. Each block is indexed by its windows of a fixed number of words. A
-document is factored greedily, left to right: from the first window that some
-reference block knows, the factor is drawn out for as long as the next window
-is known too. Where a factor ends, windows that reach over its end are looked
-up as well, so that the next factor may begin inside the last one's tail and no
-shared window is missed. Factors shorter than a window are literals and stay.
+blocks. Each block is indexed by the hashes of its windows of a fixed number of
+words, and every window of a document is looked up in all blocks. A run of known
+windows is cut as one factor; shorter repeats stay.
+
+This replaces a relative Lempel-Ziv parsing. Its greedy factors end where one
+reference position stops matching, so a shared window across the end of a factor
+would be missed unless it were looked up as well. With every window looked up,
+no reference position has to be followed, and blocks can be asked independently.
 """
 
 from __future__ import annotations
