@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.centroid_clustering import cluster_vectors
 from dockflow.llm.common import read_table
 from dockflow.llm.decontamination import with_items
 from dockflow.llm.lempel_ziv_dedup import shared_passages
@@ -22,6 +23,9 @@ from dockflow.llm.simhash_dedup import near_duplicate_groups
 from dockflow.llm.suffix_dedup import repeated_strings
 from dockflow.llm.token_files import read_tokens, write_tokens
 from dockflow.llm.tokenize import broadcast_vocabulary
+from dockflow.llm.vector_codes import encode_vectors
+from dockflow.llm.vectors import digest
+from dockflow.operators.joins import maybe_broadcast
 from dockflow.session import new_workspace
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -92,3 +96,20 @@ def rule_verdicts(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     """Counts and tokeniser fit of every document, and whether the quality rules keep it."""
     model = broadcast_model(spark, _tokenizer_file(FALLBACK_VOCABULARY, tokenizer_dir))
     return judged_by_rules(read_table(spark, source_dir, "documents"), model)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every 64-component embedding, with the spread of its cluster and of all."""
+    found = cluster_vectors(read_table(spark, source_dir, "embeddings"), k=16, rounds=3)
+    return found.assigned.join(F.broadcast(found.summary()), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code of every embedding, how far it is off, and how far the codes of its label are off in total."""
+    found = encode_vectors(read_table(spark, source_dir, "embeddings"), carry=("label",))
+    by_label = found.coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    return found.coded.join(maybe_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(found.codebooks)).alias("codebooks_sha256")
+    )
