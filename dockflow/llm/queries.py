@@ -19,6 +19,7 @@ from dockflow.llm.line_dedup import without_repeated_lines
 from dockflow.llm.packing import pack
 from dockflow.llm.quality_classifier import judged
 from dockflow.llm.quality_rules import broadcast_model, judged_by_rules
+from dockflow.llm.shingle_join import similar_set_groups
 from dockflow.llm.simhash_dedup import near_duplicate_groups
 from dockflow.llm.suffix_dedup import repeated_strings
 from dockflow.llm.token_files import read_tokens, write_tokens
@@ -113,3 +114,8 @@ def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.coded.join(maybe_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(found.codebooks)).alias("codebooks_sha256")
     )
+
+
+def shingle_set_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document by shingles of three words that agree to 90 percent."""
+    return similar_set_groups(read_table(spark, source_dir, "documents"), words=3, percent=90)
