@@ -516,15 +516,75 @@ def full_refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuild_facts(spark, t, f"{ws}/fct_station_availability")
 
 
+def _midnight(day: int) -> dt.datetime:
+    return dt.datetime(2026, 4, day, tzinfo=dt.timezone.utc)
+
+
+def resume_after_full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    before: tuple[dt.datetime, ...] = (_midnight(2), _midnight(4)),
+    rebuild: dt.datetime = _midnight(5),
+    after: tuple[dt.datetime, ...] = (_midnight(6),),
+) -> DataFrame:
+    """Facts of a landing zone after refreshes, one full refresh and further refreshes.
+
+    Each run sees the documents that landed before it. The tables last under
+    ``root`` (by default a fresh folder). The full refresh replaces clean status
+    and facts together, and the runs after it go on from the rebuilt tables.
+    """
+    from dockflow.plans.lasting import LandedFeeds, StatusTables
+
+    use_utc(spark)
+    root = root or new_workspace(spark, "resume")
+    tables, feeds = StatusTables(spark, f"{root}/status"), LandedFeeds(spark, src.landing_days(spark, source_dir), f"{root}/station_status_raw")
+    for run in before:
+        tables.refresh(feeds.status(run), feeds.dim_station(run))
+    tables.rebuild(feeds.status(rebuild), feeds.dim_station(rebuild))
+    for run in after:
+        tables.refresh(feeds.status(run), feeds.dim_station(run))
+    return tables.facts
+
+
+def backfill_late_days(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    runs: tuple[dt.datetime, ...] = (_midnight(2), _midnight(4), _midnight(5), _midnight(6)),
+) -> DataFrame:
+    """Facts of a landing zone after refreshes and a repair of the days that late files left incomplete.
+
+    The repair finds those capture days from the data and rebuilds them, and no
+    others, in clean status and facts.
+    """
+    from dockflow.plans.lasting import LandedFeeds, StatusTables
+
+    use_utc(spark)
+    root = root or new_workspace(spark, "backfill")
+    tables, feeds = StatusTables(spark, f"{root}/status"), LandedFeeds(spark, src.landing_days(spark, source_dir), f"{root}/station_status_raw")
+    for run in runs:
+        raw, dim = feeds.status(run), feeds.dim_station(run)
+        tables.refresh(raw, dim)
+    tables.repair(raw, dim)
+    return tables.facts
+
+
 # ------------------------------------------------------------ scheduled runs
 
 
-def gated_mart_publish(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the marts only if upstream checks and freshness have no error; log the decision."""
+def gated_mart_publish(
+    spark: SparkSession, source_dir: str, now: dt.datetime | None = None, root: str | None = None
+) -> DataFrame:
+    """Rebuild the marts only if upstream checks and freshness have no error; log the decision.
+
+    ``root`` keeps the tables from run to run, and so the last good marts; by
+    default it is a fresh folder.
+    """
     from dockflow.plans.runs import run_gated_marts
 
     now = now or dt.datetime.now(dt.timezone.utc)
-    return run_gated_marts(spark, _tables(spark, source_dir), new_workspace(spark, "gated"), now)
+    return run_gated_marts(spark, _tables(spark, source_dir), root or new_workspace(spark, "gated"), now)
 
 
 def ci_pull_request_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -545,13 +605,18 @@ def publish_layer_tables(
     return publish_tables(built, env, f"{ws}/published", default_namespace)
 
 
-def hourly_status_run(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Ingest new status files, check freshness, refresh status and facts, gate the marts."""
+def hourly_status_run(
+    spark: SparkSession, source_dir: str, now: dt.datetime | None = None, root: str | None = None
+) -> DataFrame:
+    """Ingest new status files, check freshness, refresh status and facts, gate the marts.
+
+    ``root`` keeps all tables from run to run; by default it is a fresh folder.
+    """
     from dockflow.plans.hourly import run_hourly
 
     use_utc(spark)
     now = now or dt.datetime.now(dt.timezone.utc)
-    return run_hourly(spark, source_dir, new_workspace(spark, "hourly"), now)
+    return run_hourly(spark, source_dir, root or new_workspace(spark, "hourly"), now)
 
 
 # ------------------------------------------------------------------ trends

@@ -11,6 +11,7 @@ from dockflow.plans import build, marts, quality
 from dockflow.plans.build import StationTables
 from dockflow.plans.publish import publish_tables
 from dockflow.sources import sinks
+from dockflow.sources.generations import TableHome
 
 UPSTREAM = ("silver_station_status", "dim_region", "dim_station", "fct_station_availability")
 MARTS = ("agg_system_hourly", "mart_station_health")
@@ -35,6 +36,10 @@ def blocking_errors(report: DataFrame | None, freshness: DataFrame | None = None
     return failed
 
 
+class MartChecksFailed(RuntimeError):
+    """Newly written marts did not pass their checks."""
+
+
 def gated_publish(
     spark: SparkSession,
     facts: DataFrame,
@@ -44,25 +49,41 @@ def gated_publish(
 ) -> list[tuple]:
     """Rebuild both marts under ``target_root`` unless ``blockers`` is non-empty.
 
-    When blocked, the marts already in place (the last good build) are left
-    untouched. Returns log rows (step, table, status, rows, detail).
+    The new marts are written beside the current ones, checked, and made current
+    together. When blocked, or when a check of the new marts fails, the last good
+    ones stay; so they do when a write fails, which raises its error. Read them
+    through :func:`current_marts`. Returns log rows (step, table, status, rows, detail).
     """
-    builders = {
-        "agg_system_hourly": lambda: marts.agg_system_hourly(facts),
-        "mart_station_health": lambda: marts.mart_station_health(facts, dim),
-    }
-    log = []
-    for name, make in builders.items():
-        path = f"{target_root}/{name}"
-        if blockers:
-            rows = sinks.read_table(spark, path).count() if sinks.table_exists(spark, path) else None
-            log.append(("publish", name, "kept", rows, "blocked by " + ", ".join(sorted(blockers))))
-        else:
-            rows = sinks.replace_table(make(), path)
-            log.append(("publish", name, "rebuilt", rows, None))
+    home, log = TableHome(spark, target_root), []
+
+    def build(folder: str) -> None:
+        written = {
+            "agg_system_hourly": sinks.replace_table(marts.agg_system_hourly(facts), f"{folder}/agg_system_hourly"),
+            "mart_station_health": sinks.replace_table(marts.mart_station_health(facts, dim), f"{folder}/mart_station_health"),
+        }
+        errors = blocking_errors(quality.quality_report({name: sinks.read_table(spark, f"{folder}/{name}") for name in MARTS}))
+        if errors:
+            raise MartChecksFailed(", ".join(sorted(errors)))
+        log.extend(("publish", name, "rebuilt", written[name], None) for name in MARTS)
+
+    reason = "blocked by " + ", ".join(sorted(blockers)) if blockers else None
+    if reason is None:
+        try:
+            home.replace(build)
+        except MartChecksFailed as error:
+            reason = f"new marts failed {error}"
+    if reason is not None:
+        kept = current_marts(spark, target_root)
+        log = [("publish", name, "kept", kept[name].count() if kept else None, reason) for name in MARTS]
     return log
 
 
+def current_marts(spark: SparkSession, target_root: str) -> dict[str, DataFrame]:
+    """The last good marts by name; empty before the first publish."""
+    folder = TableHome(spark, target_root).current()
+    return {name: sinks.read_table(spark, f"{folder}/{name}") for name in MARTS} if folder else {}
+
+
 def run_gated_marts(spark: SparkSession, tables: StationTables, root: str, now: dt.datetime) -> DataFrame:
     """Build upstream tables, check them and freshness, then rebuild or keep the marts."""
     upstream = build.materialize(tables, root, UPSTREAM)

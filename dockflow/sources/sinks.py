@@ -35,12 +35,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def has_no_files(error: AnalysisException) -> bool:
+    """True when a read failed only because the folder holds no data file, as after a build without rows."""
+    return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read a table folder, merging schemas so columns added later read NULL.
 
-    With ``schema`` given, a table that does not exist yet reads as empty.
+    With ``schema`` given, a table that does not exist yet reads as empty. A
+    table that exists but cannot be read is an error.
     """
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -48,7 +54,9 @@ def read_table(
     if schema is not None:
         try:
             df = reader.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not has_no_files(error):
+                raise
             return spark.createDataFrame([], schema)
         return df.select(
             *[
@@ -176,12 +184,25 @@ def upsert(
     existing = read_table(spark, path).where(F.col("capture_date").isin(days) & key.isin(wanted))
     kept = existing.join(staged, null_safe_condition(existing, staged, keys), "left_anti")
     merged = evolve_schema(kept, staged.select(*staged.columns)).checkpoint(eager=True)
+    _overwrite_partitions(merged, path, parts, ts, [k for k in keys if k != ts])
+    return staged.count()
+
+
+def replace_partitions(rows: DataFrame, path: str, ts: str) -> None:
+    """Replace the time partitions of an existing table that ``rows`` fall in, each as a whole.
+
+    ``rows`` must not be read from the table itself; other partitions stay as they are.
+    """
+    parts = list(table_time_partitions(rows.sparkSession, path))
+    _overwrite_partitions(with_time_partitions(rows, ts, parts), path, parts, ts)
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, parts: Sequence[str], ts: str, also: Sequence[str] = ()) -> None:
     (
-        merged.repartitionByRange(*parts, ts, *[k for k in keys if k != ts])
+        rows.repartitionByRange(*parts, ts, *also)
         .sortWithinPartitions(*parts, ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(path)
     )
-    return staged.count()

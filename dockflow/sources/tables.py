@@ -1,8 +1,8 @@
 """Readers for the landed tables of a station feed system.
 
 A source folder holds one Parquet table per name (a file or a folder):
-``station_status_raw``, ``station_information_captures``, ``region_captures``
-and ``feed_records``.
+``station_status_raw``, ``station_information_captures``, ``region_captures``,
+``feed_records`` and ``landing_days`` (records with the time their file landed).
 """
 
 from __future__ import annotations
@@ -66,10 +66,13 @@ FEED_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_DAY_SCHEMA = T.StructType([*FEED_RECORD_SCHEMA.fields, T.StructField("landed_at", T.TimestampType())])
+
 STATUS_RAW = "station_status_raw"
 CATALOG_CAPTURES = "station_information_captures"
 REGION_CAPTURES = "region_captures"
 FEED_RECORDS = "feed_records"
+LANDING_DAYS = "landing_days"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -95,3 +98,7 @@ def region_captures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, FEED_RECORDS, FEED_RECORD_SCHEMA)
+
+
+def landing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, LANDING_DAYS, LANDING_DAY_SCHEMA)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("station_status_raw", "station_information_captures", "region_captures", "feed_records")
+TABLES = ("station_status_raw", "station_information_captures", "region_captures", "feed_records", "landing_days")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
