@@ -21,13 +21,8 @@ def landed_status_rows(
     With ``vehicle_types``, the known record schema also holds the list of
     vehicle types available, kept as a typed column instead of being rescued.
     """
-    extra = {VEHICLE_TYPES_FIELD: "ARRAY"} if vehicle_types else None
-    rows = parse_status_documents(read_documents(spark, landing_status_dir), extra_fields=extra)
-    if vehicle_types:
-        rows = rows.withColumn(
-            VEHICLE_TYPES_FIELD, F.try_variant_get(F.col(VEHICLE_TYPES_FIELD), "$", VEHICLE_TYPES_TYPE)
-        )
-    return rows
+    extra = {VEHICLE_TYPES_FIELD: VEHICLE_TYPES_TYPE} if vehicle_types else None
+    return parse_status_documents(read_documents(spark, landing_status_dir), extra_fields=extra)
 
 
 def append_after_existing(spark: SparkSession, raw_path: str, rows: DataFrame) -> int:

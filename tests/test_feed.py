@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockflow import jobs
 from dockflow.plans.status import station_events
 from dockflow.sources import tables as src
-from dockflow.sources.feed import parse_status_documents
+from dockflow.sources.feed import VEHICLE_TYPES_FIELD, VEHICLE_TYPES_TYPE, parse_status_documents
 from dockflow.sources.landing import LandingPathCollision, feed_documents, land_documents
 from dockflow.streaming.ingest import (
     CheckpointMismatch,
@@ -174,3 +174,23 @@ def test_a_record_field_may_be_named_like_the_file_path(spark):
     docs = spark.createDataFrame([(text, "file:/landing/a.json")], "value string, _source_file string")
     rescued = json.loads(parse_status_documents(docs).first()["_rescued_data"])
     assert rescued == {"_file_path": "file:/landing/a.json", "_record_file_path": 1}
+
+
+def test_wrong_values_inside_a_list_are_rescued_by_their_path(spark):
+    # Made-up documents; all but the first have a fault inside the list.
+    good = {"vehicle_type_id": "bike", "count": 3}
+    lists = [
+        [good, {"vehicle_type_id": None}], [good, {**good, "count": "3"}], [{**good, "vehicle_type_id": 7}],
+        [{**good, "range": {"km": 5}}], ["bike"], {"count": 1}, None, [],
+    ]
+    rows = [(json.dumps({"captured_at": "2026-03-31T10:00:00Z", "payload": {"data": {"stations": [
+        {"station_id": "s", "vehicle_types_available": value}]}}}), f"file:/landing/{i}.json") for i, value in enumerate(lists)]
+    docs = spark.createDataFrame(rows, "value string, _source_file string").coalesce(1)
+    found = parse_status_documents(docs, extra_fields={VEHICLE_TYPES_FIELD: VEHICLE_TYPES_TYPE}).collect()
+    rescued = [{k: v for k, v in json.loads(r["_rescued_data"] or "{}").items() if k != "_file_path"} for r in found]
+    assert rescued == [
+        {}, {"vehicle_types_available[1].count": "3"}, {"vehicle_types_available[0].vehicle_type_id": 7},
+        {"vehicle_types_available[0].range": {"km": 5}}, {"vehicle_types_available[0]": "bike"}, {"vehicle_types_available": {"count": 1}}, {}, {},
+    ]
+    assert [r["vehicle_types_available"] for r in found] == [[("bike", 3), (None, None)], *[None] * 6, []]
+    assert [r["_rescued_data"] is None for r in found] == [True, *[False] * 5, True, True]
