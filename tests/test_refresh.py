@@ -10,6 +10,7 @@ import uuid
 import duckdb
 import pandas as pd
 
+from dockflow.operators.running import running_max
 from dockflow.plans.refresh import incremental_refresh, lookback_cutoff, read_keyed, replay_incremental_schedule
 from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
 from dockflow.sources import sinks
@@ -175,3 +176,20 @@ def test_reported_rows_are_the_stored_rows(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id", "timestamp'2026-03-05 12:00:00Z' + make_dt_interval(0, 0, 0, id) AS captured_at")
     for name, cluster in (("plain", ()), ("clustered", ("captured_at",))):
         assert sinks.replace_table(rows, str(tmp_path / name), cluster_by=cluster) == 1000
+
+
+def test_running_maxima_carry_over_days(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(DAY + dt.timedelta(hours=rng.randrange(400), seconds=i), rng.choice([None, i, rng.randrange(500)])) for i in range(200)]
+    frame = spark.createDataFrame(rows, "at timestamp, n long").repartition(4)
+    for own in (True, False):
+        expected, so_far = [], []
+        for _, n in sorted(rows, key=lambda r: r[0]):
+            expected.append(max([*so_far, *([n] if own else [])], key=lambda x: -1 if x is None else x, default=None))
+            so_far.append(n)
+        assert [r.most for r in running_max(frame, "n", "at", "most", own=own).orderBy("at").collect()] == expected
+    plan = replay_incremental_schedule(raw_rows(spark, [("a", at(0), at(0, 5), 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("], [" in line for line in windows)  # none orders all rows in one partition
