@@ -12,6 +12,7 @@ from dockflow.plans.build import write_built_table
 from dockflow.plans.marts import fct_station_availability
 from dockflow.plans.refresh import incremental_refresh
 from dockflow.plans.runs import LOG_SCHEMA, blocking_errors, gated_publish
+from dockflow.plans.station_days import refresh_station_days
 from dockflow.plans.status import silver_station_status
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
@@ -74,5 +75,8 @@ def run_hourly(spark: SparkSession, source_dir: str, root: str, now: dt.datetime
     if facts is None:
         log.append(("publish", "marts", "kept", None, "no facts yet"))
     else:
-        log += gated_publish(spark, facts, dim, f"{root}/marts", sorted(set(blockers)))
+        log += gated_publish(
+            spark, facts, dim, f"{root}/marts", sorted(set(blockers)),
+            station_days=lambda: refresh_station_days(spark, facts_path, f"{root}/station_days"),
+        )
     return spark.createDataFrame(log, LOG_SCHEMA)

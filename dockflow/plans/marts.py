@@ -185,16 +185,20 @@ def agg_system_hourly(facts: DataFrame) -> DataFrame:
     ).select(*HOURLY_COLUMNS)
 
 
-def station_counts(facts: DataFrame) -> DataFrame:
-    """Per station over all history: counts, rates, first and last capture.
+def station_sums(facts: DataFrame, *by: str) -> DataFrame:
+    """Counts and sums per station, and per value of ``by``, that can be added up."""
+    return facts.groupBy("station_id", *by).agg(
+        *_rate_aggregates(), F.min("captured_at").alias("first_seen_at"), F.max("captured_at").alias("last_seen_at")
+    )
 
-    Aggregated before the dimension join; every aggregate is partial, so the
-    busiest station is pre-combined in each task before the shuffle.
-    """
-    counts = facts.groupBy("station_id").agg(
-        *_rate_aggregates(),
-        F.min("captured_at").alias("first_seen_at"),
-        F.max("captured_at").alias("last_seen_at"),
+
+def station_counts(sums: DataFrame) -> DataFrame:
+    """Per station over all history: counts, rates, first and last capture, from any partial ``sums``."""
+    added = ("observations", "operational_observations", "_empty", "_full", "_fill_ticks", "_fill_n")
+    counts = sums.groupBy("station_id").agg(
+        *[F.sum(c).alias(c) for c in added],
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
     )
     return counts.select(
         "station_id",
@@ -209,12 +213,21 @@ def station_counts(facts: DataFrame) -> DataFrame:
 def mart_station_health(
     facts: DataFrame, dim: DataFrame, max_broadcast_rows: int = 200_000
 ) -> DataFrame:
-    """Station scorecard: rates, health status and the current description.
+    """Station scorecard over all facts: rates, health status and the current description.
+
+    Aggregated before the dimension join; every aggregate is partial, so the
+    busiest station is pre-combined in each task before the shuffle.
+    """
+    return health_from_sums(station_sums(facts), dim, max_broadcast_rows)
+
+
+def health_from_sums(sums: DataFrame, dim: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Station scorecard from sums per station, or per station and day.
 
     A station without a current version (retired, never listed, NULL id) is
     'Unknown station' in region '-1' / 'Unknown'.
     """
-    scored = station_counts(facts).withColumn("health_status", health_status())
+    scored = station_counts(sums).withColumn("health_status", health_status())
     joined = current_version_join(
         scored,
         dim.select(

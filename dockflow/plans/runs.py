@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,13 @@ def gated_publish(
     dim: DataFrame,
     target_root: str,
     blockers: list[str],
+    station_days: Callable[[], DataFrame] | None = None,
 ) -> list[tuple]:
     """Rebuild both marts under ``target_root`` unless ``blockers`` is non-empty.
 
+    ``station_days`` brings stored sums per station and day up to date and returns
+    them; the scorecard then adds these up instead of reading all facts.
+
     The new marts are written beside the current ones, checked, and made current
     together. When blocked, or when a check of the new marts fails, the last good
     ones stay; so they do when a write fails, which raises its error. Read them
@@ -57,9 +62,10 @@ def gated_publish(
     home, log = TableHome(spark, target_root), []
 
     def build(folder: str) -> None:
+        health = marts.health_from_sums(station_days(), dim) if station_days else marts.mart_station_health(facts, dim)
         written = {
             "agg_system_hourly": sinks.replace_table(marts.agg_system_hourly(facts), f"{folder}/agg_system_hourly"),
-            "mart_station_health": sinks.replace_table(marts.mart_station_health(facts, dim), f"{folder}/mart_station_health"),
+            "mart_station_health": sinks.replace_table(health, f"{folder}/mart_station_health"),
         }
         errors = blocking_errors(quality.quality_report({name: sinks.read_table(spark, f"{folder}/{name}") for name in MARTS}))
         if errors:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.functions import health_status, ratio_half_up
-from dockflow.plans.marts import fct_station_availability, station_counts
+from dockflow.plans.marts import fct_station_availability, station_counts, station_sums
 from dockflow.plans.status import silver_station_status, station_events
 from dockflow.sources.tables import RAW_STATUS_SCHEMA
 
@@ -88,7 +88,7 @@ def test_health_boundaries(spark, obs, op, empty, full, downtime, empty_rate, fu
         F.when(F.col("id") < op, (F.col("id") >= op - full)).alias("is_full"),
         F.lit(None).cast("double").alias("bike_fill_rate"),
     )
-    r = station_counts(facts).withColumn("health_status", health_status()).first()
+    r = station_counts(station_sums(facts)).withColumn("health_status", health_status()).first()
     assert (r["downtime_rate"], r["empty_rate"], r["full_rate"]) == (downtime, empty_rate, full_rate)
     assert r["health_status"] == status
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import jobs
-from dockflow.plans import marts, runs
+from dockflow.plans import marts, runs, station_days
 from dockflow.plans.lasting import StatusTables
 from dockflow.plans.refresh import incremental_refresh
 from dockflow.sources import sinks
@@ -141,3 +141,27 @@ def test_the_hourly_run_gets_through_to_rebuilt_marts(spark, tmp_path, clean_sou
     assert facts.count() == 74 and facts.where("station_key = 'UNKNOWN'").count() == 0
     health = runs.current_marts(spark, f"{root}/marts")["mart_station_health"]
     assert {r.observations for r in health.collect()} == {37}
+    assert marts_equal(health, marts.mart_station_health(facts, sinks.read_table(spark, f"{root}/dim_station")))
+
+
+def marts_equal(a, b) -> bool:
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
+
+
+def test_the_scorecard_reads_only_days_that_changed(spark, tmp_path, clean_source):
+    facts_path, sums_path = f"{tmp_path}/facts", f"{tmp_path}/station_days"
+    dim = jobs.build_dim_station(spark, clean_source)
+    facts = jobs.build_fct_station_availability(spark, clean_source)
+    sinks.write_time_clustered(facts, facts_path, "captured_at")
+    sums = station_days.refresh_station_days(spark, facts_path, sums_path)
+    assert marts_equal(marts.health_from_sums(sums, dim), marts.mart_station_health(facts, dim))
+    assert station_days.changed_days(spark, sinks.read_table(spark, facts_path), sums_path) == {}
+    newest = facts.where("captured_at > '2026-05-02 11:00:00'").withColumn("is_operational", F.lit(False))
+    sinks.upsert(spark, facts_path, newest, ["station_id", "captured_at"], "captured_at")
+    after = sinks.read_table(spark, facts_path)
+    assert list(station_days.changed_days(spark, after, sums_path)) == ["2026-05-02"]
+    kept = {f for f in sums.inputFiles() if "2026-05-02" not in f}
+    sums = station_days.refresh_station_days(spark, facts_path, sums_path)
+    assert kept and kept == {f for f in sums.inputFiles() if "2026-05-02" not in f}
+    health = marts.health_from_sums(sums, dim)
+    assert marts_equal(health, marts.mart_station_health(after, dim)) and health.where("downtime_rate > 0").count() == 2
