@@ -258,18 +258,26 @@ def station_state_at(
     source_dir: str,
     station_id: str | None = None,
     at: dt.datetime | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """A station's last fact at or before ``at``.
 
     Defaults: the smallest station id with facts, at the newest capture time.
+    With ``root``, the facts that :class:`StatusTables` keeps there are searched
+    from the newest day backwards; else they are derived from the raw rows.
     """
     t = _tables(spark, source_dir)
     if station_id is None or at is None:
-        r = t.raw.agg(F.min("station_id").alias("s"), F.max("captured_at").alias("a")).first()
+        r = t.raw.agg(F.min("station_id").alias("s"), F.unix_micros(F.max("captured_at")).alias("a")).first()
         station_id = station_id if station_id is not None else r["s"]
-        at = at if at is not None else r["a"]
+        if at is None and r["a"] is not None:
+            at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=r["a"])
     if station_id is None or at is None:
         return t.facts.limit(0)
+    if root:
+        from dockflow.plans.lasting import StatusTables
+
+        return serving.newest_station_state(StatusTables(spark, root).facts, station_id, at)
     return serving.station_state_at(t.facts, station_id, at)
 
 
@@ -601,8 +609,8 @@ def publish_layer_tables(
     from dockflow.plans.publish import publish_tables
 
     ws = new_workspace(spark, "publish")
-    built = build.materialize(_tables(spark, source_dir), f"{ws}/build")
-    return publish_tables(built, env, f"{ws}/published", default_namespace)
+    built = build.materialize(_tables(spark, source_dir), ws)
+    return publish_tables(spark, ws, list(built), env, default_namespace)
 
 
 def hourly_status_run(

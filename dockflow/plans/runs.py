@@ -108,5 +108,5 @@ def ci_build(spark: SparkSession, tables: StationTables, root: str) -> DataFrame
     """Rebuild every table except the event log into ``ci_`` namespaces; return the 40-check report."""
     names = tuple(n for n in build.BUILT_TABLES if n != "silver_station_events")
     built = build.materialize(tables, f"{root}/build", names)
-    publish_tables(built, "ci", f"{root}/published")
+    publish_tables(spark, f"{root}/build", names, "ci")
     return quality.quality_report(built, include_events=False)

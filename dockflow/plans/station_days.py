@@ -9,8 +9,6 @@ writes a new name, so the names of a day's files tell whether it has changed.
 from __future__ import annotations
 
 import hashlib
-import re
-from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +16,10 @@ from pyspark.sql import functions as F
 from dockflow.plans.marts import station_sums
 from dockflow.sources import sinks
 
-DAY = re.compile(r"/capture_date=([^/]+)/")
-
 
 def _day_files(facts: DataFrame) -> dict[str, str]:
     """Per capture date of a stored table, a hash of the names of its files."""
-    names = defaultdict(list)
-    for path in facts.inputFiles():
-        names[DAY.search(path)[1]].append(path.rpartition("/")[2])
-    return {day: hashlib.sha256("/".join(sorted(files)).encode()).hexdigest() for day, files in names.items()}
+    return {day: hashlib.sha256("/".join(sorted(files)).encode()).hexdigest() for day, files in sinks.stored_days(facts).items()}
 
 
 def changed_days(spark: SparkSession, facts: DataFrame, path: str) -> dict[str, str]:

@@ -12,6 +12,7 @@ they are about to overwrite.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -120,6 +121,16 @@ def table_time_partitions(spark: SparkSession, path: str) -> tuple[str, ...]:
     return TIME_PARTITIONS if found is not None and len(found) > 0 else TIME_PARTITIONS[:1]
 
 
+def stored_days(table: DataFrame) -> dict[str, list[str]]:
+    """The capture dates of a stored table, each with the names of its files; no file is read."""
+    days: dict[str, list[str]] = {}
+    for path in table.inputFiles():
+        found = re.search(r"/capture_date=([^/]+)/", path)
+        if found:
+            days.setdefault(found[1], []).append(path.rpartition("/")[2])
+    return days
+
+
 def with_time_partitions(df: DataFrame, ts: str, parts: Sequence[str] = TIME_PARTITIONS) -> DataFrame:
     """Add the UTC date (and hour) of ``ts`` when missing (the session zone must be UTC)."""
     if "capture_date" in parts and "capture_date" not in df.columns:

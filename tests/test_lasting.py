@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import jobs
-from dockflow.plans import marts, runs, station_days
+from dockflow.plans import marts, runs, serving, station_days
 from dockflow.plans.lasting import StatusTables
 from dockflow.plans.refresh import incremental_refresh
 from dockflow.sources import sinks
@@ -165,3 +165,23 @@ def test_the_scorecard_reads_only_days_that_changed(spark, tmp_path, clean_sourc
     assert kept and kept == {f for f in sums.inputFiles() if "2026-05-02" not in f}
     health = marts.health_from_sums(sums, dim)
     assert marts_equal(health, marts.mart_station_health(after, dim)) and health.where("downtime_rate > 0").count() == 2
+
+
+def test_a_stations_last_state_is_searched_from_the_newest_day(spark, tmp_path):
+    start = dt.datetime(2026, 5, 1, 8, tzinfo=UTC)
+    rows = [status_row("north", start + dt.timedelta(days=d), d) for d in range(9)] + [status_row("south", start, 7)]
+    tables = StatusTables(spark, str(tmp_path / "status"))
+    dim = spark.createDataFrame([], "station_key string, station_id string, region_id string, region_name string, capacity long, valid_from timestamp, valid_to timestamp")
+    tables.rebuild(spark.createDataFrame(rows, src.RAW_STATUS_SCHEMA), dim)
+
+    def bikes(station, at):
+        return [r.num_bikes_available for r in serving.newest_station_state(tables.facts, station, at).collect()]
+
+    late = start + dt.timedelta(days=30)
+    assert bikes("south", late) == [7] and bikes("nowhere", late) == [] and bikes("north", start - dt.timedelta(days=1)) == []
+    assert bikes("north", start + dt.timedelta(days=4, hours=-1)) == [3]
+    facts = tables.facts
+    for path in (tmp_path / "status").glob("gen-*/fct_station_availability/capture_date=*/*.parquet"):
+        if "capture_date=2026-05-09" not in str(path):
+            path.write_bytes(b"damaged on purpose: reading an older day would fail")
+    assert [r.num_bikes_available for r in serving.newest_station_state(facts, "north", late).collect()] == [8]
