@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import settled, slices, texts
+from dockflow.operators.joins import maybe_broadcast
 
 # Documents that the lexicon, and the scorer, are fitted on at most.
 FIT_ROWS = 12_000
@@ -159,68 +160,84 @@ def _sample(docs: DataFrame, rows: int) -> DataFrame:
     return docs.orderBy(F.xxhash64(F.lit("fit"), "id"), "id").limit(rows)
 
 
+def _with_features(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen`` (id, ...; at most a few thousand) whose text ``docs`` has, with its features.
+
+    Texts stay where they are: the ids are sent to them.
+    """
+    found = docs.select("id", "text").join(F.broadcast(chosen), "id").drop("id")
+    kept = [c for c in found.columns if c != "text"]
+    schema = found.select(*kept, F.lit(None).cast("array<int>").alias("features")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                listed = pa.array([features(t) for t in texts(part, "text")], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], listed], names=[*kept, "features"])
+
+    return found.mapInArrow(run, schema)
+
+
 def abuse_lexicon(labelled: DataFrame, ratio: float = 8.0, least: float = 0.02) -> np.ndarray:
-    """Features ``ratio`` times as common in documents labelled abusive as in the others.
+    """Features ``ratio`` times as common in documents labelled abusive (abuse, features) as in the others.
 
     A feature also needs four such documents, and the share ``least`` of them,
     so that words which long documents hold by chance stay out.
     """
     seen, total = {0: Counter(), 1: Counter()}, Counter()
-    for text, label in labelled.select("text", "abuse").where("abuse is not null").toLocalIterator():
-        seen[int(label > 0)].update(features(text or "").tolist())
+    for label, found in labelled.select("abuse", "features").toLocalIterator():
+        seen[int(label > 0)].update(found)
         total[int(label > 0)] += 1
     rate = (total[1] or 1) / (total[0] or 1)
     fewest = max(4, least * total[1])
     return np.array(sorted(f for f, n in seen[1].items() if n >= fewest and n > ratio * rate * (seen[0][f] + 0.5)), np.int64)
 
 
-def vote(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
-    """Votes (junk, abuse: arrays of 0, 1 or 2) of every labeller on every document with words."""
-    source = docs.select("id", "text", "junk", "abuse")
+def vote(docs: DataFrame, labels: DataFrame, lexicon: np.ndarray) -> DataFrame:
+    """Votes (junk, abuse: arrays of 0, 1 or 2) of every labeller on every document with words.
+
+    The last vote of each is that of the curated ``labels``, joined to the votes of
+    the others, which are a few numbers for each text.
+    """
+    source = docs.select("id", "text")
     kind = source.schema["id"].dataType.simpleString()
     listed = np.zeros(FEATURES, bool)
     listed[lexicon] = True
-    curated = {None: 0, 0: KEEP}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 junk, abuse = [], []
-                for text, bad, harsh in zip(texts(part, "text"), *(part.column(c).to_pylist() for c in FAULTS)):
+                for text in texts(part, "text"):
                     traits = shape(text)
-                    votes = [
-                        REJECT if traits[t] >= high else 0 for t, (high, _) in TRAITS.items()
-                    ] + [KEEP if all(traits[t] <= low for t, (_, low) in TRAITS.items()) else 0]
-                    junk.append([*votes, curated.get(bad, REJECT)])
+                    junk.append(
+                        [REJECT if traits[t] >= high else 0 for t, (high, _) in TRAITS.items()]
+                        + [KEEP if all(traits[t] <= low for t, (_, low) in TRAITS.items()) else 0]
+                    )
                     hits = int(listed[features(text)].sum())
-                    abuse.append([REJECT if hits else KEEP, REJECT if hits > 2 else 0, curated.get(harsh, REJECT)])
+                    abuse.append([REJECT if hits else KEEP, REJECT if hits > 2 else 0])
                 votes = pa.list_(pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(junk, votes), pa.array(abuse, votes)], ["id", *FAULTS]
                 )
 
-    return source.where(r"text rlike '\\S'").mapInArrow(run, f"id {kind}, junk array<int>, abuse array<int>")
+    voted = source.where(r"text rlike '\\S'").mapInArrow(run, f"id {kind}, junk array<int>, abuse array<int>")
+    own = {f: F.when(F.col(f) == 0, KEEP).when(F.col(f) > 0, REJECT).otherwise(0) for f in FAULTS}
+    curated = labels.select("id", *[v.alias(f"_{f}") for f, v in own.items()])
+    return voted.join(maybe_broadcast(curated), "id", "left").select(
+        "id", *[F.array_append(f, F.coalesce(f"_{f}", F.lit(0))).alias(f) for f in FAULTS]
+    )
 
 
-def fit(docs: DataFrame, rows: int = FIT_ROWS) -> Model | None:
-    """Fit on documents (id, text, junk, abuse); the last two are curated labels (1: yes) or null.
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model | None:
+    """Fit on documents (id, text) and curated labels for some of them (id, junk, abuse; 1: yes, or null).
 
     None when no document has words.
     """
-    votes = settled(vote(docs, abuse_lexicon(_sample(docs.where("abuse is not null"), rows))))
+    known = _sample(labels.where("abuse is not null").select("id", "abuse"), rows)
+    votes = settled(vote(docs, labels, abuse_lexicon(_with_features(docs, known))))
     chosen = _sample(votes, rows).select("id", *[F.col(f).alias(f"{f}_votes") for f in FAULTS])
-    source = docs.select("id", "text").join(F.broadcast(chosen), "id")  # at most ``rows`` small rows
-    kind = "junk_votes array<int>, abuse_votes array<int>, features array<int>"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = pa.array([features(t) for t in texts(part, "text")], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("junk_votes"), part.column("abuse_votes"), found], ["junk_votes", "abuse_votes", "features"]
-                )
-
-    sample = source.select("text", "junk_votes", "abuse_votes").mapInArrow(run, kind).toArrow()
+    sample = _with_features(docs, chosen).toArrow()
     if not len(sample):
         return None
     rows_ = [x.values.to_numpy() for x in sample.column("features")]
@@ -255,7 +272,7 @@ def judged(
         F.max((F.col("quality") == 0).cast("int")).alias("junk"), F.max((F.col("toxic") > 0).cast("int")).alias("abuse")
     )
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(fit(source.join(known, "id", "left"), rows))  # FEATURES bounds its size
+    shared = docs.sparkSession.sparkContext.broadcast(fit(source, known, rows))  # FEATURES bounds its size
 
     @F.arrow_udf("junk double, abuse double, kept boolean")
     def judge(column: pa.Array) -> pa.Array:
