@@ -18,6 +18,7 @@ from dockflow.plans.build import StationTables
 from dockflow.session import new_workspace, use_utc
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
+from dockflow.sources.generations import TableHome
 
 
 def _tables(spark: SparkSession, source_dir: str) -> StationTables:
@@ -491,15 +492,19 @@ def hourly_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.write_built_table(spark, replayed, root, "silver_station_status")
 
 
-def full_refresh_silver_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild clean status from every raw row into a new table unit."""
-    from dockflow.plans.refresh import full_refresh, read_keyed
+def full_refresh_silver_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild clean status from every raw row, in place of the table that ``root`` holds.
+
+    By default ``root`` is a fresh folder, where two incremental runs come first.
+    """
+    from dockflow.plans.refresh import TABLE, full_refresh, read_keyed
     from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
 
     use_utc(spark)
-    root = f"{new_workspace(spark, 'full-silver')}/silver_station_status"
-    _two_run_silver(spark, source_dir, RUN1_LOAD_CUTOFF, f"{root}/previous")
-    path = full_refresh(spark, src.status_raw(spark, source_dir), root, silver_station_status)
+    home = TableHome(spark, root or new_workspace(spark, "full-silver"))
+    if home.current() is None:
+        home.replace(lambda folder: _two_run_silver(spark, source_dir, RUN1_LOAD_CUTOFF, f"{folder}/{TABLE}"))
+    path = full_refresh(spark, src.status_raw(spark, source_dir), home, silver_station_status)
     return read_keyed(spark, path, SILVER_COLUMNS)
 
 
@@ -513,15 +518,19 @@ def refresh_fct_station_availability(
     return two_run_facts(spark, _tables(spark, source_dir), new_workspace(spark, "refresh-facts"), first_capture_before)
 
 
-def full_refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the facts from all clean status and the whole dimension, in a new unit."""
+def full_refresh_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the facts from all clean status and the whole dimension, in place of the table that ``root`` holds.
+
+    By default ``root`` is a fresh folder, where two incremental runs come first.
+    """
     from dockflow.plans.facts import rebuild_facts, two_run_facts
 
     use_utc(spark)
     t = _tables(spark, source_dir)
-    ws = new_workspace(spark, "full-facts")
-    two_run_facts(spark, t, f"{ws}/previous", RUN1_FACT_CUTOFF)
-    return rebuild_facts(spark, t, f"{ws}/fct_station_availability")
+    home = TableHome(spark, root or new_workspace(spark, "full-facts"))
+    if home.current() is None:
+        home.replace(lambda folder: two_run_facts(spark, t, folder, RUN1_FACT_CUTOFF))
+    return rebuild_facts(spark, t, home)
 
 
 def _midnight(day: int) -> dt.datetime:

@@ -194,3 +194,16 @@ def test_wrong_values_inside_a_list_are_rescued_by_their_path(spark):
     ]
     assert [r["vehicle_types_available"] for r in found] == [[("bike", 3), (None, None)], *[None] * 6, []]
     assert [r["_rescued_data"] is None for r in found] == [True, *[False] * 5, True, True]
+
+
+def test_read_files_move_to_the_archive_and_are_read_once(spark, tmp_path):
+    landing, archive, unit = tmp_path / "landing", tmp_path / "archive", StreamTable.under(str(tmp_path / "raw"))
+    for run in range(3):  # made-up documents, two a run, one of them for an old day
+        for day in ("2026-03-01", f"2026-03-1{run}"):
+            (landing / f"dt={day}").mkdir(parents=True, exist_ok=True)
+            text = {"captured_at": f"{day}T0{run}:00:00Z", "payload": {"data": {"stations": [{"station_id": f"s{run}"}]}}}
+            (landing / f"dt={day}" / f"{run}.json").write_text(json.dumps(text))
+        rows = ingest_status(spark, str(landing), unit, archive=str(archive))
+        assert sorted(r["station_id"] for r in rows.collect()) == sorted(f"s{i}" for i in range(run + 1) for _ in range(2))
+    left = len(list(landing.rglob("*.json")))
+    assert left <= 2 and len(list(archive.rglob("*.json"))) == 6 - left
