@@ -49,7 +49,7 @@ def run_hourly(spark: SparkSession, source_dir: str, root: str, now: dt.datetime
     silver_path = f"{root}/silver_station_status"
     written = incremental_refresh(spark, raw, silver_path, silver_station_status)
     silver = sinks.read_table(spark, silver_path)
-    silver_errors = blocking_errors(quality.quality_report({"silver_station_status": silver}))
+    silver_errors = blocking_errors(quality.report_by_day(spark, silver_path, f"{root}/check_days/silver", "silver_station_status"))
     log.append(("refresh", "silver_station_status", "error" if silver_errors else "done", written, ", ".join(silver_errors) or None))
     blockers += silver_errors
 
@@ -67,9 +67,9 @@ def run_hourly(spark: SparkSession, source_dir: str, root: str, now: dt.datetime
     else:
         n = incremental_refresh(spark, silver, facts_path, lambda s: fct_station_availability(s, dim))
         facts = sinks.read_table(spark, facts_path)
-        fact_errors = blocking_errors(
-            quality.quality_report({"fct_station_availability": facts, "dim_station": dim})
-        )
+        fact_errors = blocking_errors(quality.report_by_day(spark, facts_path, f"{root}/check_days/facts", "fct_station_availability"))
+        if not quality.fact_key_orphans(facts, dim).isEmpty():  # the dimension may have changed for facts of any day
+            fact_errors.append("relationship_fct_station_availability_station_key")
         log.append(("refresh", "fct_station_availability", "error" if fact_errors else "done", n, ", ".join(fact_errors) or None))
         blockers += fact_errors
     if facts is None:

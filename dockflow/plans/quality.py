@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import EVENT_TYPES, HEALTH_STATUSES
@@ -25,6 +25,7 @@ from dockflow.operators.checks import (
     verdict,
 )
 from dockflow.plans.catalog import UNKNOWN_KEY
+from dockflow.sources.day_results import refresh_days
 
 # ---------------------------------------------------------------- raw audits
 
@@ -352,6 +353,34 @@ def quality_report(tables: dict[str, DataFrame], include_events: bool = True) ->
     return report.withColumn("status", verdict("failures", "severity")).select(*REPORT_COLUMNS)
 
 
+def day_failures(rows: DataFrame, table: str) -> DataFrame:
+    """Failures of a time series by ``capture_date``, for the checks whose counts can be added up over days.
+
+    These are the row checks, unique keys (they hold the capture time, so a key
+    never repeats across days) and, for clean status, rescued rows.
+    """
+    checks = row_checks(table)
+    if table == "silver_station_status":
+        checks.append(RowCheck("assert_no_schema_drift", table, "_rescued_data", F.col("_rescued_data").isNotNull()))
+    parts = [summarize_row_checks(rows, checks, by=["capture_date"])]
+    if table in UNIQUE:
+        keys = UNIQUE[table]
+        repeated = rows.groupBy("capture_date", *keys).agg(F.count("*").alias("_n"))
+        found = RowCheck(f"unique_{table}_{'_'.join(keys)}", table, ",".join(keys), F.col("_n") > 1)
+        parts.append(summarize_row_checks(repeated, [found], by=["capture_date"]))
+    return _union(parts)
+
+
+def report_by_day(spark: SparkSession, table_path: str, results_path: str, table: str) -> DataFrame:
+    """The checks of :func:`day_failures` over all of a stored table, of which only changed days are read.
+
+    Results are kept per day at ``results_path``. Columns as in :func:`quality_report`.
+    """
+    days = refresh_days(spark, table_path, results_path, lambda rows: day_failures(rows, table))
+    total = days.groupBy("check_name", "table_name", "column_name", "severity").agg(F.sum("failures").alias("failures"))
+    return total.withColumn("status", verdict("failures", "severity")).select(*REPORT_COLUMNS)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -1,51 +1,17 @@
 """Sums per station and day that add up to the station scorecard.
 
 The scorecard covers all history, but a refresh changes facts of a few days only.
-So counts and sums are stored per station and day, and a rebuild reads the facts
-of just those days whose files have changed since. Spark gives every file it
-writes a new name, so the names of a day's files tell whether it has changed.
+So a rebuild of the scorecard reads the facts of just those days.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.plans.marts import station_sums
-from dockflow.sources import sinks
-
-
-def _day_files(facts: DataFrame) -> dict[str, str]:
-    """Per capture date of a stored table, a hash of the names of its files."""
-    return {day: hashlib.sha256("/".join(sorted(files)).encode()).hexdigest() for day, files in sinks.stored_days(facts).items()}
-
-
-def changed_days(spark: SparkSession, facts: DataFrame, path: str) -> dict[str, str]:
-    """Days of the stored table ``facts`` whose sums at ``path`` are missing or out of date."""
-    stored = {}
-    if sinks.table_exists(spark, path):
-        rows = sinks.read_table(spark, path).groupBy("capture_date").agg(F.first("files").alias("files")).collect()
-        stored = {str(r["capture_date"]): r["files"] for r in rows}
-    return {day: files for day, files in _day_files(facts).items() if stored.get(day) != files}
+from dockflow.sources.day_results import refresh_days
 
 
 def refresh_station_days(spark: SparkSession, facts_path: str, path: str) -> DataFrame:
-    """Bring the sums at ``path`` up to date with the fact table at ``facts_path``; return all of them.
-
-    Only changed days are read and rewritten. Days never vanish from the facts,
-    which are replaced as a whole only together with their sums.
-    """
-    facts = sinks.read_table(spark, facts_path)
-    changed = changed_days(spark, facts, path)
-    if changed:
-        files = spark.createDataFrame(list(changed.items()), "_day string, files string")
-        day = F.col("capture_date").cast("date")
-        sums = station_sums(facts.where(day.isin([F.lit(d).cast("date") for d in changed])), "capture_date")
-        rows = sums.join(F.broadcast(files), F.col("capture_date").cast("string") == F.col("_day")).drop("_day")
-        writer = rows.repartition("capture_date").write.partitionBy("capture_date")
-        if sinks.table_exists(spark, path):
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-    return sinks.read_table(spark, path)
+    """Bring the sums at ``path`` up to date with the fact table at ``facts_path``; return all of them."""
+    return refresh_days(spark, facts_path, path, lambda facts: station_sums(facts, "capture_date"))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import jobs
-from dockflow.plans import marts, runs, serving, station_days
+from dockflow.plans import marts, quality, runs, serving, station_days
 from dockflow.plans.lasting import StatusTables
 from dockflow.plans.refresh import incremental_refresh
-from dockflow.sources import sinks
+from dockflow.plans.status import silver_station_status
+from dockflow.sources import day_results, sinks
 from dockflow.sources import tables as src
 from dockflow.sources.generations import TableHome
 
@@ -155,11 +156,11 @@ def test_the_scorecard_reads_only_days_that_changed(spark, tmp_path, clean_sourc
     sinks.write_time_clustered(facts, facts_path, "captured_at")
     sums = station_days.refresh_station_days(spark, facts_path, sums_path)
     assert marts_equal(marts.health_from_sums(sums, dim), marts.mart_station_health(facts, dim))
-    assert station_days.changed_days(spark, sinks.read_table(spark, facts_path), sums_path) == {}
+    assert day_results.changed_days(spark, sinks.read_table(spark, facts_path), sums_path) == {}
     newest = facts.where("captured_at > '2026-05-02 11:00:00'").withColumn("is_operational", F.lit(False))
     sinks.upsert(spark, facts_path, newest, ["station_id", "captured_at"], "captured_at")
     after = sinks.read_table(spark, facts_path)
-    assert list(station_days.changed_days(spark, after, sums_path)) == ["2026-05-02"]
+    assert list(day_results.changed_days(spark, after, sums_path)) == ["2026-05-02"]
     kept = {f for f in sums.inputFiles() if "2026-05-02" not in f}
     sums = station_days.refresh_station_days(spark, facts_path, sums_path)
     assert kept and kept == {f for f in sums.inputFiles() if "2026-05-02" not in f}
@@ -185,3 +186,24 @@ def test_a_stations_last_state_is_searched_from_the_newest_day(spark, tmp_path):
         if "capture_date=2026-05-09" not in str(path):
             path.write_bytes(b"damaged on purpose: reading an older day would fail")
     assert [r.num_bikes_available for r in serving.newest_station_state(facts, "north", late).collect()] == [8]
+
+
+def test_checks_by_day_add_up_to_the_full_report(spark, tmp_path):
+    start = dt.datetime(2026, 5, 1, 8, tzinfo=UTC)
+    rows = [status_row("north", start + dt.timedelta(days=d), d - 1) for d in range(4)] + [status_row(None, start, 12)]
+    path, results = str(tmp_path / "silver"), str(tmp_path / "checks")
+    incremental_refresh(spark, spark.createDataFrame(rows, src.RAW_STATUS_SCHEMA), path, silver_station_status)
+
+    def reports():
+        by_day = quality.report_by_day(spark, path, results, "silver_station_status")
+        full = quality.quality_report({"silver_station_status": sinks.read_table(spark, path)})
+        return sorted(map(tuple, by_day.collect())), sorted(map(tuple, full.collect()))
+
+    by_day, full = reports()
+    assert by_day == full and {r[0] for r in full if r[5] == "error"} == {
+        "not_null_silver_station_status_station_id", "range_silver_station_status_num_bikes_available", "range_silver_station_status_num_docks_available"}
+    rows.append((*status_row("north", start + dt.timedelta(days=3, hours=1), 5)[:11], "{}", "x", start + dt.timedelta(days=4)))
+    incremental_refresh(spark, spark.createDataFrame(rows, src.RAW_STATUS_SCHEMA), path, silver_station_status)
+    assert list(day_results.changed_days(spark, sinks.read_table(spark, path), results)) == ["2026-05-04"]
+    by_day, full = reports()
+    assert by_day == full and "assert_no_schema_drift" in {r[0] for r in full if r[5] == "error"}
