@@ -18,8 +18,7 @@ from dockflow.operators.checks import (
 )
 from dockflow.plans import quality
 from dockflow.plans.build import StationTables
-from dockflow.plans.runs import blocking_errors, gated_publish
-from dockflow.sources import sinks
+from dockflow.plans.runs import blocking_errors, current_marts, gated_publish
 from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
@@ -73,11 +72,13 @@ def test_suite_has_44_checks_and_catches_planted_faults(spark):
 def test_gate_keeps_the_last_good_marts(spark):
     root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"gate-{uuid.uuid4().hex}")
     t = StationTables.from_source(spark, data_dir("sf0.001"))
-    log = gated_publish(spark, t.facts, t.dim_station, root, [])
+    # Facts without a station id would make the new marts fail their own checks, first publish or not.
+    assert {r[2:4] for r in gated_publish(spark, t.facts, t.dim_station, root, [])} == {("kept", None)}
+    log = gated_publish(spark, t.facts.where("station_id is not null"), t.dim_station, root, [])
     assert {r[2] for r in log} == {"rebuilt"}
-    before = sinks.read_table(spark, f"{root}/mart_station_health").count()
+    before = current_marts(spark, root)["mart_station_health"].count()
     log = gated_publish(spark, t.facts.limit(10), t.dim_station, root, ["not_null_x"])
     assert {r[2] for r in log} == {"kept"}
-    assert sinks.read_table(spark, f"{root}/mart_station_health").count() == before
+    assert current_marts(spark, root)["mart_station_health"].count() == before
     report = spark.createDataFrame([("a", "error"), ("b", "warn")], "check_name string, status string")
     assert blocking_errors(report) == ["a"]
