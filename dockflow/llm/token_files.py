@@ -201,5 +201,7 @@ def read_tokens(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     ["id", "start", "tokens"],
                 )
 
-    spread = files.select("file", "start").repartition("file")
+    # The list is short, but each file is work for a task: with a number given, Spark keeps the partitions apart.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file", "start").repartition(tasks)
     return spread.mapInArrow(run, "id long, start long, tokens binary").withColumnRenamed("id", id_col)
