@@ -2,17 +2,18 @@
 
 Lines are compared by their lower-case words without punctuation. Equal lines
 collapse to one first, however short. Each distinct line that is long enough for
-a comparison of near copies is dealt to blocks by the smallest
-hashes of its runs of words, under several hash functions: the more runs two
-lines share, the surer they meet in a block. SimHash fingerprints tell unrelated
-lines of a block apart, an edit similarity of the words' text confirms a pair,
-and linked lines form a group.
+a comparison of near copies is dealt to blocks. A block stands for the smallest
+hashes of the line's word pairs under two hash functions: the more word pairs two
+lines share, the surer they meet in a block, while a phrase that many lines have
+in common does not bring them together. SimHash fingerprints and lengths tell
+most unrelated lines of a block apart, an edit similarity of the words' text
+confirms a pair, and linked lines form a group.
 
 Fingerprints alone would miss most pairs: an edit similarity of 0.8 leaves up to
 some 20 of 64 bits different, too many for an index over parts of the fingerprint.
 
 Many variants of one line would make as many pairs as their square. So the
-lines that share some blocks are first compared with the most frequent of them,
+lines of a block are first compared with the most frequent of them,
 and only those that no link has put into its group are compared with all. This
 gives the same groups.
 """
@@ -20,8 +21,8 @@ gives the same groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,60 +33,37 @@ from dockflow.llm.common import UNSPACED, majority_bits, mixed, settled, slices,
 from dockflow.llm.components import connected_components
 from dockflow.operators.joins import maybe_broadcast
 
-# Smallest hashes taken of the runs of three words, in lines of at least so many words.
-LONG_RUNS, LONG_LINE = 8, 12
-# Lines of fewer words share few runs of three after an edit; smallest hashes are taken of their runs of two.
-# Lines of a length between the two limits have both, so that similar lines always share a kind.
-SHORT_RUNS, SHORT_LINE = 12, 16
+# Blocks of each line. Two lines that share a part s of their word pairs meet with probability 1 - (1 - s * s) ** BLOCKS.
+BLOCKS = 16
+BLOCK_COLUMNS = [f"block{i}" for i in range(BLOCKS)]
 # Bits that may differ between the fingerprints of two similar lines. Unrelated lines differ in 32 of 64.
-DISTANCE = 26
+DISTANCE = 24
 
 
-def run_minima(hashes: np.ndarray, sizes: np.ndarray, length: int, count: int) -> np.ndarray:
-    """For each line of hashed words, the smallest hash of its runs of ``length`` words under ``count`` hash functions.
-
-    ``sizes`` holds the number of words of every line. Returns an array of shape (lines, count).
-    """
-    ends = np.cumsum(sizes)
-    crossing = np.repeat(ends, sizes) - np.arange(len(hashes)) < length
-    runs = np.full(len(hashes), length, np.uint64)
-    for i in range(length):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -i)
-    found = np.empty((len(sizes), count), np.uint64)
-    for i in range(count if len(sizes) else 0):
-        own = mixed(runs + np.uint64(i * 0xD1342543DE82EF95 % 2**64))
-        own[crossing] = np.iinfo(np.uint64).max
-        found[:, i] = np.minimum.reduceat(own, ends - sizes)
-    return found
-
-
-def line_blocks(hashes: np.ndarray, sizes: np.ndarray, compared: np.ndarray) -> pa.ListArray:
-    """The blocks of each line of hashed words; none for lines that are not ``compared`` with others."""
-    blocks = np.zeros((len(sizes), LONG_RUNS + SHORT_RUNS), np.uint64)
-    used = np.zeros(blocks.shape, bool)
-    for chosen, length, columns in (
-        (compared & (sizes >= LONG_LINE), 3, slice(None, LONG_RUNS)), (compared & (sizes < SHORT_LINE), 2, slice(LONG_RUNS, None))
-    ):
-        used[chosen, columns] = True
-        blocks[chosen, columns] = run_minima(hashes[np.repeat(chosen, sizes)], sizes[chosen], length, used[:, columns].shape[1])
-    ends = np.cumsum(used.sum(1))
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(blocks[used].view(np.int64)))
+def line_blocks(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The blocks of each line of hashed word pairs, in an array of shape (``BLOCKS``, lines)."""
+    blocks = np.empty((BLOCKS, len(starts)), np.uint64)
+    factors = mixed(np.arange(1, 2 * BLOCKS + 1, dtype=np.uint64)) | np.uint64(1)
+    for i in range(BLOCKS):
+        one, other = (np.minimum.reduceat(pairs * factor, starts) for factor in factors[2 * i : 2 * i + 2])
+        blocks[i] = mixed(one * np.uint64(3) + other + np.uint64(i))
+    return blocks
 
 
 def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, line, key, size, print, blocks) for the lines of (id, text) that have a word.
+    """(id, line, key, print, block0, ...) for the lines of (id, text) that have a word.
 
-    ``line`` counts from 0, ``key`` identifies the words and ``size`` is their number. ``print``
+    ``line`` counts from 0 and ``key`` identifies the words. ``print``
     is the SimHash of each word with the one before it: that of single words is alike in
     unrelated lines where the same few common words prevail. Lines of fewer than ``least_words``
-    words have no blocks. In scripts without spaces two characters count as a word.
+    words have null blocks. In scripts without spaces two characters count as a word.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, line, lines, compared = [], [], [], []
+                row, line, lines, alone = [], [], [], []
                 for i, text in enumerate(texts(part, "text")):
                     for j, own in enumerate(text.split("\n")):
                         words = word_units(own)
@@ -94,7 +72,7 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
                             line.append(j)
                             lines.append(words)
                             unspaced = 0 if own.isascii() else len(UNSPACED.findall(own))
-                            compared.append(len(words) - unspaced / 2 >= least_words)
+                            alone.append(len(words) - unspaced / 2 < least_words)
                 if row:
                     sizes = np.array([len(words) for words in lines])
                     starts = np.cumsum(sizes) - sizes
@@ -103,86 +81,108 @@ def line_marks(docs: DataFrame, least_words: int) -> DataFrame:
                     keys = np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), starts)
                     before = np.roll(hashes, 1)
                     before[starts] = 0
-                    prints = majority_bits(mixed(hashes + before * np.uint64(3)), starts)
+                    pairs = mixed(hashes + before * np.uint64(3))
+                    blocks = [pa.array(b.view(np.int64), mask=np.array(alone)) for b in line_blocks(pairs, starts)]
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("id").take(pa.array(row)), pa.array(line, pa.int32()), pa.array(keys.view(np.int64)),
-                            pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)), line_blocks(hashes, sizes, np.array(compared)),
+                            pa.array(majority_bits(pairs, starts).view(np.int64)), *blocks,
                         ],
-                        ["id", "line", "key", "size", "print", "blocks"],
+                        ["id", "line", "key", "print", *BLOCK_COLUMNS],
                     )
 
-    return docs.mapInArrow(run, f"id {kind}, line int, key long, size int, print long, blocks array<long>")
+    return docs.mapInArrow(run, f"id {kind}, line int, key long, print long, " + ", ".join(f"{b} long" for b in BLOCK_COLUMNS))
 
 
-def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs (a, b) of line keys whose words have an edit similarity of ``least``."""
-    pairs = settled(pairs)
-    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = maybe_broadcast(settled(lines.join(used, "key").select("first.id", "first.line", "key")))
+def line_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(key, print, words, length) for distinct lines (key, print, first), read from the first occurrence of each."""
+    places = maybe_broadcast(settled(lines.select("first.id", "first.line", "key", "print")))
     words = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-\x7f&&[^a-z0-9]]+", " "))
     holding = docs.join(places, "id", "left_semi")
     found = holding.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).join(places, ["id", "line"])
-    found = settled(found.select("key", words.alias("words")).dropDuplicates(["key"]))
-    both = pairs.join(found.select(F.col("key").alias("a"), F.col("words").alias("left")), "a").join(
-        found.select(F.col("key").alias("b"), F.col("words").alias("right")), "b"
-    )
-    # Most similar lines differ in little, and a narrow search is fast, so wider ones only follow where it fails.
-    most = round(1 - least, 6)
-    within = [
-        F.expr(f"levenshtein(left, right, cast(floor({share}D * greatest(length(left), length(right))) as int)) >= 0")
-        for share in sorted({min(most, x) for x in (0.002, 0.01, 0.05, 1)})
-    ]
-    return both.where(reduce(lambda found, wider: F.when(found, True).otherwise(wider), within)).select("a", "b")
+    return found.select("key", "print", words.alias("words")).dropDuplicates(["key"]).withColumn("length", F.length("words"))
 
 
-def _near(a: str, b: str, distance: int) -> Column:
-    """Whether the lines in the structs ``a`` and ``b`` may be similar. Short ones are always compared: it costs little."""
+def _near(a: str, b: str, distance: int, least: float) -> Column:
+    """Whether fingerprints and lengths of the lines in the structs ``a`` and ``b`` allow an edit similarity of ``least``."""
     differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
-    return (F.least(f"{a}.size", f"{b}.size") < SHORT_LINE) | (differing <= distance)
+    lengths = F.col(f"{a}.length"), F.col(f"{b}.length")
+    return (differing <= distance) & (F.least(*lengths) >= F.floor(F.greatest(*lengths) * F.lit(least)))
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Levenshtein distance; one integer holds a whole column of the table of distances (Myers' bit vectors)."""
+    start = len(commonprefix((a, b)))
+    a, b = a[start:][::-1], b[start:][::-1]
+    end = len(commonprefix((a, b)))
+    a, b = a[end:], b[end:]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, len(a) - 1
+    # Bits of the rows whose distance is one more, or one less, than that of the row above.
+    more, less, distance = full, 0, len(a)
+    for c in b:
+        equal = places.get(c, 0)
+        level = (((equal & more) + more) ^ more) | equal | less
+        up, down = less | (full & ~(level | more)), more & level
+        distance += (up >> last & 1) - (down >> last & 1)
+        up, down = up << 1 | 1, down << 1
+        more, less = full & (down | ~(equal | less | up)), full & up & (equal | less)
+    return distance
+
+
+def similar(pairs: DataFrame, words: DataFrame, distance: int, least: float) -> DataFrame:
+    """Those of the pairs (a, b) of line keys whose ``words`` have an edit similarity of ``least``."""
+    line = F.struct("print", "length", "words")
+    both = pairs.join(words.select(F.col("key").alias("a"), line.alias("left")), "a").join(
+        words.select(F.col("key").alias("b"), line.alias("right")), "b"
+    )
+    # Very long lines take longest to compare, so the pairs that remain are spread over all tasks.
+    tasks = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = both.where(_near("left", "right", distance, least)).select("a", "b", "left.words", F.col("right.words").alias("others"))
+    most = round(1 - least, 6)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = zip(texts(batch, "words"), texts(batch, "others"))
+            close = [edit_distance(left, right) <= most * max(len(left), len(right)) for left, right in lines]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Adds ``a_group`` and ``b_group``, the components of the keys ``a`` and ``b`` (a key without links is its own)."""
-    groups = maybe_broadcast(groups)
-    for end in ("a", "b"):
-        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        pairs = pairs.join(of_end, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-    return pairs
+    return near.repartition(tasks, "a", "b").mapInArrow(run, "a long, b long")
 
 
 def line_links(lines: DataFrame, docs: DataFrame, distance: int, least: float) -> DataFrame:
-    """Links (a, b) that connect all similar distinct lines (key, size, print, blocks, first, count).
+    """Links (a, b) that connect all similar distinct lines (key, print, blocks, first, count).
 
     Pairs that earlier links already put into one group are not compared.
     """
     of_block = Window.partitionBy("block")
-    # ``a`` is a line of the block and ``b`` the most frequent one.
+    # ``a`` is a line of the block and ``head`` the most frequent one.
     shared = settled(
-        lines.select(F.struct("count", "key", "size", "print").alias("line"), F.explode("blocks").alias("block"))
-        .withColumn("head", F.max("line").over(of_block))
-        .withColumn("size", F.count("*").over(of_block))
-        .where("size > 1")
-        .select(
-            "block", F.col("line.key").alias("a"), "line.size", "line.print", F.col("head.key").alias("b"),
-            F.when(_near("line", "head", distance), F.col("head.count")).alias("near_count"),
-        )
+        lines.select("key", "count", F.explode(F.array(*BLOCK_COLUMNS)).alias("block")).where("block is not null")
+        .select("block", "key", F.max(F.struct("count", "key")).over(of_block).key.alias("head"), F.count("*").over(of_block).alias("size"))
+        .where("size > 1").select("block", F.col("key").alias("a"), "head")
     )
-    heads = shared.where("a <> b and near_count is not null").select("a", "b", "near_count").distinct()
-    heads = settled(heads.withColumn("best", F.max(F.struct("near_count", "b")).over(Window.partitionBy("a"))))
-    # One frequent line for each line first: this links most of a large group.
-    links = settled(similar(heads.where("b = best.b").select("a", "b"), lines, docs, least))
-    others = _with_groups(heads.where("b <> best.b").select("a", "b"), settled(connected_components(links)))
-    links = settled(links.unionByName(similar(others.where("a_group <> b_group").select("a", "b"), lines, docs, least)))
-    grouped = _with_groups(shared, settled(connected_components(links)))
-    line = F.struct(F.col("a").alias("key"), "size", "print", F.col("a_group").alias("group"))
-    alone = grouped.where("a_group <> b_group").select("block", line.alias("one"))
-    rest = alone.join(grouped.select("block", line.alias("other")), "block").where("one.group <> other.group")
-    rest = rest.where(_near("one", "other", distance)).select(
-        F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")
-    ).distinct()
+    words = settled(line_words(lines.join(shared.select(F.col("a").alias("key")).distinct(), "key", "left_semi"), docs))
+    heads = shared.where("a <> head").select("a", F.col("head").alias("b")).distinct()
+    groups = settled(connected_components(similar(heads, words, distance, least)))
+    # A line without links is a group of its own.
+    own = words.select("key", "print", "length").join(groups, F.col("key") == F.col("node"), "left")
+    own = maybe_broadcast(settled(own.select("key", "print", "length", F.coalesce("component", "key").alias("group"))))
+    grouped = shared.join(own.select(F.col("key").alias("a"), F.struct("key", "print", "length", "group").alias("one")), "a").join(
+        own.select(F.col("key").alias("head"), F.col("group").alias("head_group")), "head"
+    )
+    grouped = settled(grouped.select("block", "one", (F.col("one.group") != F.col("head_group")).alias("apart")))
+    apart = grouped.where("apart").select("block", F.col("one").alias("other"))
+    rest = grouped.join(apart, "block").where("one.group <> other.group").where(_near("one", "other", distance, least))
+    rest = rest.select(F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")).distinct()
     tried = heads.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return links.unionByName(similar(rest.join(tried, ["a", "b"], "left_anti"), lines, docs, least))
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        similar(rest.join(tried, ["a", "b"], "left_anti"), words, distance, least)
+    )
 
 
 def repeated_lines(
@@ -197,7 +197,7 @@ def repeated_lines(
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = settled(line_marks(source, least_words))
     lines = settled(marks.groupBy("key").agg(
-        *[F.min(c).alias(c) for c in ("size", "print", "blocks")], F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
+        *[F.min(c).alias(c) for c in ("print", *BLOCK_COLUMNS)], F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("count")
     ))
     groups = connected_components(line_links(lines, source, distance, least))
     grouped = lines.join(groups, lines.key == groups.node, "left").withColumn("group", F.coalesce("component", "key"))

@@ -183,6 +183,40 @@ def test_lines_with_one_word_replaced_are_near_copies(spark):
     assert {r.doc_id for r in found.where("removed_lines = 1").collect()} == {2 * i + 1 for i in range(90)}
 
 
+def plain_edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_edit_distance_equals_the_plain_table():
+    source = random.Random(5)
+    for _ in range(500):
+        a, b = ("".join(source.choices("abé", k=source.randrange(12))) for _ in "ab")
+        assert line_dedup.edit_distance(a, b) == plain_edit_distance(a, b)
+
+
+def test_similar_lines_of_any_length_are_found(spark):
+    """At least 0.9 of the pairs that a comparison by edit similarity links, at each length, and no other."""
+    source, texts, pairs = random.Random(6), [], {}
+    for size in (6, 9, 12, 15, 18, 40):
+        for _ in range(40):
+            line = source.choices(WORDS, k=size)
+            edited = [source.choice(WORDS) if source.random() < 0.12 else w for w in line]
+            left, right = " ".join(line), " ".join(edited)
+            if plain_edit_distance(left, right) <= 0.2 * max(len(left), len(right)):
+                pairs[len(texts) + 1] = size
+            texts += [left, right]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("removed_lines = 1").collect()}
+    assert cut <= set(pairs)
+    found, all_of = Counter(pairs[i] for i in cut), Counter(pairs.values())
+    assert all(found[size] >= 0.9 * all_of[size] for size in all_of), (found, all_of)
+
+
 def test_short_lines_go_as_exact_copies_only(spark):
     chinese = "今天下午我们一起去公园散步然后回家吃饭"
     rows = [(1, "Read more\n---\n我喜欢苹果"), (2, "read more!\n---\n我喜欢香果"), (3, "Read mole"), (4, chinese), (5, chinese.replace("公园", "公司")), (6, "我喜欢苹果")]
