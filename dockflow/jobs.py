@@ -391,6 +391,24 @@ def stream_station_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_events(spark, src.table_path(source_dir, src.STATUS_RAW), StreamTable.under(f"{ws}/silver_station_events"))
 
 
+def relabel_station_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the event log after its labelling rule was corrected; per station, old labels against new ones.
+
+    The log under ``root`` (by default a fresh folder) is first filled by the
+    former rule, then replaced together with its checkpoint. Later rows get the new labels.
+    """
+    from dockflow.plans.relabel import EventLog, demand_first_event_type, label_changes
+
+    use_utc(spark)
+    log = EventLog(spark, src.table_path(source_dir, src.STATUS_RAW), root or new_workspace(spark, "relabel"))
+    log.refresh(demand_first_event_type)
+    old = log.events
+    log.rebuild()
+    new = log.events
+    log.refresh()
+    return label_changes(old, new)
+
+
 def drift_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per status document: unknown record fields and known fields with a wrong JSON type."""
     from dockflow.sources.drift import drift_fields
@@ -611,6 +629,13 @@ def ci_pull_request_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return ci_build(spark, _tables(spark, source_dir), new_workspace(spark, "ci"))
 
 
+def pull_request_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What merging a rule change would alter in facts and marts, column by column."""
+    from dockflow.plans.pull_request import pull_request_changes
+
+    return pull_request_changes(spark, _tables(spark, source_dir), new_workspace(spark, "pull-request"))
+
+
 def publish_layer_tables(
     spark: SparkSession, source_dir: str, env: str = "prod", default_namespace: str = "default"
 ) -> DataFrame:

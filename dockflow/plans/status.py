@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import (
@@ -118,18 +120,20 @@ def silver_station_status(raw: DataFrame, date_clustered: bool = False) -> DataF
     return type_status(dedup_latest(ranged, keys, "_ingested_at", TIE_BREAKS))
 
 
-def station_events(raw: DataFrame) -> DataFrame:
+def station_events(raw: DataFrame, label: Callable[..., Column] = event_type, extra: Sequence[Column] = ()) -> DataFrame:
     """One event per raw row in a notable state, repeats and replays kept.
 
     A pure per-row filter and projection, so the same function serves the
-    batch table and the stream over the raw table.
+    batch table and the stream over the raw table. ``label`` gives the event type
+    from the three flags; ``extra`` columns over the raw row come last.
     """
     flags = [flag_is_true(c) for c in ("is_installed", "is_renting", "is_returning")]
     return raw.where(is_notable(*flags)).select(
         "station_id",
         "captured_at",
-        event_type(*flags).alias("event_type"),
+        label(*flags).alias("event_type"),
         "num_bikes_available",
         "num_docks_available",
         "_ingested_at",
+        *extra,
     )
