@@ -21,6 +21,8 @@ from dockflow.llm.tokenize import encoder
 
 # Sequences a task keeps open.
 OPEN_SEQUENCES = 1024
+# Bytes of text that a task packs at least. Each task leaves a few sequences part-filled, so small ones waste more.
+TASK_BYTES = 8 << 20
 
 
 class BestFit:
@@ -82,9 +84,12 @@ def pack(
     (``id_col``, piece, start, length, tokens, sequence_id, offset): ``tokens``
     holds little-endian unsigned 32-bit ids, offsets run from 0 without gaps
     within a sequence. Rows with equal ids are packed as separate documents.
-    An empty table gives no rows.
+    An empty table gives no rows. Small partitions are read together, so that
+    their number hardly changes that of the sequences.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    size = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    source = source.coalesce(size // TASK_BYTES + 1)
     kind = source.schema["id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 

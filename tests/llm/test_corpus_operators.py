@@ -224,6 +224,24 @@ def test_short_lines_go_as_exact_copies_only(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "---\n我喜欢香果", 3: "Read mole", 4: chinese, 5: "", 6: ""}
 
 
+def test_small_partitions_do_not_cost_sequences(spark, vocabulary):
+    source = random.Random(8)
+    texts = [(i, sentence(3000 + i, source.randrange(20, 900))) for i in range(400)]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string").repartition(32), vocabulary)
+    total = packed.agg(F.sum("length").alias("tokens"), F.countDistinct("sequence_id").alias("sequences")).first()
+    assert total.sequences <= 1.02 * -(-total.tokens // 2048) + 1
+
+
+def test_stages_keep_columns_that_share_a_name_with_their_own(spark, tmp_path):
+    rows = [(1, sentence(21, 40), "mine", "own", 7), (2, f"{sentence(22, 40)}\n{sentence(21, 40)}", "mine", "own", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string, items string, verdict int")
+    spark.createDataFrame([(1, sentence(23, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    found = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    assert found.columns == docs.columns
+    assert {tuple(r) for r in found.collect()} == {rows[0], (2, sentence(22, 40), *rows[1][2:])}
+
+
 def test_documents_of_any_script_stay_after_a_cut(spark):
     repeated = "Подробнее читайте на нашем сайте"
     rows = [(1, repeated, 32), (2, f"{repeated}\nСегодня хорошая погода", 55), (3, f"{repeated}\n今天天气很好", 39), (4, f"{repeated}\n—", 34)]
