@@ -15,6 +15,7 @@ from dockflow.llm import (
     chat_format, decontamination, lempel_ziv_dedup, line_dedup, occurrences, packing, quality_classifier, quality_rules,
     simhash_dedup, suffix_dedup, token_files, tokenize,
 )
+from dockflow.llm.common import settled
 from dockflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, items string, verdict string"
@@ -339,3 +340,13 @@ def test_empty_tables_give_empty_results(spark, docs, vocabulary, tmp_path):
         token_files.read_tokens(token_files.write_tokens(none, vocabulary, str(tmp_path))), chat_format.chats(none, "doc_id"),
     ):
         assert result.count() == 0
+
+
+def test_line_dedup_stores_few_bytes_per_line(spark, monkeypatch):
+    """Stored tables hold no blocks, which take several times the room of all else that is known of a line."""
+    stored = []
+    monkeypatch.setattr(line_dedup, "settled", lambda df: stored.append(len(df.columns)) or settled(df))
+    rows = [(i, f"{sentence(70 + i, 12)}\n{sentence(70, 12)}") for i in range(3)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.removed_lines for r in found.collect()} == {0: 1, 1: 1, 2: 1}
+    assert max(stored) <= 4
