@@ -13,7 +13,7 @@ from dockflow.plans.marts import fct_station_availability
 from dockflow.plans.refresh import incremental_refresh
 from dockflow.plans.runs import LOG_SCHEMA, blocking_errors, gated_publish
 from dockflow.plans.station_days import refresh_station_days
-from dockflow.plans.status import silver_station_status
+from dockflow.plans.status import time_ordered_status
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
 from dockflow.sources.landing import feed_documents, land_documents
@@ -47,7 +47,7 @@ def run_hourly(spark: SparkSession, source_dir: str, root: str, now: dt.datetime
     blockers = blocking_errors(None, fresh)
 
     silver_path = f"{root}/silver_station_status"
-    written = incremental_refresh(spark, raw, silver_path, silver_station_status)
+    written = incremental_refresh(spark, raw, silver_path, time_ordered_status, clustered=True)
     silver = sinks.read_table(spark, silver_path)
     silver_errors = blocking_errors(quality.report_by_day(spark, silver_path, f"{root}/check_days/silver", "silver_station_status"))
     log.append(("refresh", "silver_station_status", "error" if silver_errors else "done", written, ", ".join(silver_errors) or None))

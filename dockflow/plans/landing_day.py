@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.plans.refresh import incremental_refresh, read_keyed
-from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
+from dockflow.plans.status import SILVER_COLUMNS, time_ordered_status
 from dockflow.sources import sinks
 from dockflow.sources.feed import VEHICLE_TYPES_FIELD, VEHICLE_TYPES_TYPE, parse_status_documents
 from dockflow.sources.tables import RAW_STATUS_SCHEMA
@@ -52,7 +52,7 @@ def landing_day_refresh(
     spark: SparkSession, raw_path: str, landing_status_dir: str, silver_path: str
 ) -> DataFrame:
     """Clean status built over the raw table, then the landing day appended and one refresh."""
-    incremental_refresh(spark, sinks.read_table(spark, raw_path, RAW_STATUS_SCHEMA), silver_path, silver_station_status)
+    incremental_refresh(spark, sinks.read_table(spark, raw_path, RAW_STATUS_SCHEMA), silver_path, time_ordered_status, clustered=True)
     append_after_existing(spark, raw_path, landed_status_rows(spark, landing_status_dir))
-    incremental_refresh(spark, sinks.read_table(spark, raw_path, RAW_STATUS_SCHEMA), silver_path, silver_station_status)
+    incremental_refresh(spark, sinks.read_table(spark, raw_path, RAW_STATUS_SCHEMA), silver_path, time_ordered_status, clustered=True)
     return read_keyed(spark, silver_path, SILVER_COLUMNS)

@@ -12,7 +12,7 @@ import pandas as pd
 
 from dockflow.operators.running import running_max
 from dockflow.plans.refresh import incremental_refresh, lookback_cutoff, read_keyed, replay_incremental_schedule
-from dockflow.plans.status import SILVER_COLUMNS, silver_station_status
+from dockflow.plans.status import SILVER_COLUMNS, silver_station_status, time_ordered_status
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
 from dockflow.sources.tables import RAW_STATUS_SCHEMA
@@ -193,3 +193,21 @@ def test_running_maxima_carry_over_days(spark):
     plan = replay_incremental_schedule(raw_rows(spark, [("a", at(0), at(0, 5), 1)]))._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("], [" in line for line in windows)  # none orders all rows in one partition
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    """A task reads as many rows as its files hold, too many to sort in memory; it only sorts those of its own keys."""
+    raw = raw_rows(spark, [("a", at(1), at(1, 5), 1)])
+    plan = silver_station_status(raw)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.rpartition("Exchange")[2]
+    assert "Exchange" in plan and "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_upsert_merges_only_days_that_the_table_holds(spark, monkeypatch):
+    path, merged = scratch(spark) + "/silver", []
+    incremental_refresh(spark, raw_rows(spark, [("a", at(23), at(23, 5), 1)]), path, time_ordered_status, clustered=True)
+    monkeypatch.setattr(sinks, "evolve_schema", lambda kept, rows: merged.append(rows.count()) or kept.unionByName(rows))
+    more = raw_rows(spark, [("a", at(23), at(25), 4), ("b", at(23, 30), at(25), 2), ("a", at(24), at(25), 3), ("a", at(50), at(51), 5)])
+    assert incremental_refresh(spark, more, path, time_ordered_status, clustered=True) == 4
+    assert merged == [2]
+    assert [(s, b) for s, _, _, b in snapshot(spark, path)] == [("a", 4), ("a", 3), ("a", 5), ("b", 2)]
