@@ -10,8 +10,10 @@ import uuid
 import duckdb
 import pandas as pd
 
+from dockflow.operators import dedup
 from dockflow.operators.running import running_max
-from dockflow.plans.refresh import incremental_refresh, lookback_cutoff, read_keyed, replay_incremental_schedule
+from dockflow.plans.marts import fct_station_availability
+from dockflow.plans.refresh import incremental_refresh, lookback_cutoff, newest_loads, read_keyed, replay_incremental_schedule
 from dockflow.plans.status import SILVER_COLUMNS, silver_station_status, time_ordered_status
 from dockflow.sources import sinks
 from dockflow.sources import tables as src
@@ -211,3 +213,31 @@ def test_upsert_merges_only_days_that_the_table_holds(spark, monkeypatch):
     assert incremental_refresh(spark, more, path, time_ordered_status, clustered=True) == 4
     assert merged == [2]
     assert [(s, b) for s, _, _, b in snapshot(spark, path)] == [("a", 4), ("a", 3), ("a", 5), ("b", 2)]
+
+
+def test_status_is_dealt_to_as_many_tasks_as_can_sort_it_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SORTED_ROWS", 1)
+    raw = raw_rows(spark, [("a", at(i), at(i, 5), 1) for i in range(40)])
+    for clustered in (True, False):
+        status = silver_station_status(raw, date_clustered=clustered)
+        assert status.rdd.getNumPartitions() == 40 and status.count() == 40
+
+
+def test_facts_are_written_in_the_order_of_their_status_rows(spark):
+    """A second sort would hold all rows of a task twice."""
+    dim = spark.createDataFrame([], (
+        "station_key string, station_id string, region_id string, region_name string, capacity bigint, "
+        "valid_from timestamp, valid_to timestamp, version_number int"
+    ))
+    status = time_ordered_status(raw_rows(spark, [("a", at(1), at(1, 5), 1)]))
+    facts = fct_station_availability(status, dim).sortWithinPartitions("capture_date", "captured_at")
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_newest_loads_are_those_of_a_full_build(spark):
+    raw = raw_rows(spark, [("a", at(1), at(2), 1), ("a", at(1), at(3), 2), ("a", at(1), at(3), 4), (None, at(1), at(2), 1), (None, at(1), at(4), 1)])
+    columns = ["station_id", "captured_at", "_ingested_at"]
+    found = newest_loads(raw)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, silver_station_status(raw).select(*columns).collect()))
+    assert found.columns == ["station_id", "captured_at", "_ingested_at"]
