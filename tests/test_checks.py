@@ -82,3 +82,11 @@ def test_gate_keeps_the_last_good_marts(spark):
     assert current_marts(spark, root)["mart_station_health"].count() == before
     report = spark.createDataFrame([("a", "error"), ("b", "warn")], "check_name string, status string")
     assert blocking_errors(report) == ["a"]
+
+
+def test_repeated_keys_are_found_by_hash_and_then_counted(spark):
+    rows = [("a", 1), ("a", 1), ("a", 1), (None, 2), (None, 2), ("a", 2), ("b", None), ("b", None), ("c", None)]
+    found = quality.repeated_keys(spark.createDataFrame(rows, "station_id string, captured_at long"), "t", ("station_id", "captured_at"))
+    assert found.first()["repeated_keys"] == 3
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan  # only keys whose hash repeats are dealt by their values
