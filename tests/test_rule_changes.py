@@ -47,3 +47,14 @@ def test_columns_are_compared_over_matched_rows(spark):
     assert found == {("t", "n", 3, 2, 3.0, 1, 0), ("t", "label", 3, 1, None, 1, 0)}
     empty = {tuple(r) for r in column_changes(old.limit(0), new.limit(0), "t", ("id",)).collect()}
     assert empty == {("t", "n", 0, 0, None, 0, 0), ("t", "label", 0, 0, None, 0, 0)}
+
+
+def test_changed_texts_are_found_without_joining_them(spark):
+    kind = "station_id string, region_name string, capacity long"
+    old = spark.createDataFrame([("a", "North", 1), ("b", None, 2), ("c", None, 3), (None, "", 4)], kind)
+    new = spark.createDataFrame([("a", "South", 1), ("b", "", 2), ("c", None, 5), (None, "", 4)], kind)
+    found = column_changes(old, new, "t", ("station_id",))
+    assert [(r.column_name, r.rows_compared, r.rows_changed, r.largest_change) for r in found.collect()] == [
+        ("region_name", 4, 2, None), ("capacity", 4, 1, 2.0)
+    ]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(region_name") == 2
