@@ -90,3 +90,14 @@ def test_repeated_keys_are_found_by_hash_and_then_counted(spark):
     assert found.first()["repeated_keys"] == 3
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan  # only keys whose hash repeats are dealt by their values
+
+
+def test_only_captures_that_may_repeat_a_key_are_compared_across_tasks(spark):
+    rows = [("a", 1), ("b", 1), ("a", 2), ("a", 2), (None, None), ("a", 3), ("b", 3), ("b", 4), ("b", 4)]
+    df = spark.createDataFrame(rows, "station_id string, captured_at long")
+    keys = ("station_id", "captured_at")
+    assert {r[0] for r in quality.undecided_captures(df.coalesce(1), keys).collect()} == {2, 4}
+    apart = df.repartitionByRange(2, "station_id")
+    assert {r[0] for r in quality.undecided_captures(apart, keys).collect()} == {1, 2, 3, 4}
+    twice = df.coalesce(1).union(df.where("station_id is null").coalesce(1))
+    assert quality.repeated_keys(twice, "t", keys).first()["repeated_keys"] == 3
