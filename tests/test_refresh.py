@@ -120,6 +120,13 @@ def test_replay_matches_running_every_load_made_up_rows(spark):
     assert ("b", at(1).replace(tzinfo=None)) not in replayed and ("c", at(0).replace(tzinfo=None)) not in replayed
 
 
+def test_replay_shuffles_rows_once_and_as_they_are_written(spark):
+    replayed = replay_incremental_schedule(raw_rows(spark, [("a", at(0), at(0, 5), 1), ("a", at(1), at(1, 5), 2)]))
+    plan = replayed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(capture_date") == 1 and "hashpartitioning(station_id" not in plan
+    assert "capture_date" in replayed.columns
+
+
 def test_replay_matches_running_every_load_on_landed_tables(spark):
     source = data_dir("sf0.001")
     con = duckdb.connect()
